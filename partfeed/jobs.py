@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from partfeed.operators import attributes, audit, catalog, categories, fitment, labels, links
 from partfeed.operators import pricing, publish, titles, variants
+from partfeed.sources.taxonomy import parse_taxonomy as parse_category_lines
 from partfeed.plans.publish import publish_feed as publish_plan
 from partfeed.plans.stage import stage_feed as stage_plan
 from partfeed.plans.variant_feed import variant_feed as variant_feed_plan
 from partfeed.session import job_dir
-from partfeed.sources import parse_taxonomy, read_delimited, read_table, select_text_columns, write_delimited
+from partfeed.sources import read_delimited, read_table, select_text_columns, write_delimited
 from partfeed.schema import (
     CATALOGUE_COLUMNS,
     CATALOGUE_EXTRA_COLUMNS,
@@ -51,7 +52,7 @@ def load_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = select_text_columns(read_table(spark, data_dir, "taxonomy_lines"), ["value"])
-    return parse_taxonomy(lines)
+    return parse_category_lines(lines)
 
 
 def load_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +202,7 @@ def csv_profile(spark, data_dir):
 
 # --- categories -------------------------------------------------------------
 
-def parse_taxonomy_job(spark, data_dir):
+def parse_taxonomy(spark, data_dir):
     return load_categories(spark, data_dir)
 
 
