@@ -112,6 +112,11 @@ def feed_brand(brand: ColumnOrName, condition: ColumnOrName, make: ColumnOrName)
     return F.url_encode(F.coalesce(F.nullif(chosen, F.lit("")), F.lit("&")))
 
 
+def make_brand(make: ColumnOrName) -> Column:
+    """The feed brand of a refurbished part: its vehicle make, encoded."""
+    return F.url_encode(F.coalesce(F.nullif(_c(make), F.lit("")), F.lit("&")))
+
+
 def certification_text(certification: ColumnOrName) -> Column:
     c = _c(certification)
     out = F

@@ -18,8 +18,20 @@ def _c(x: ColumnOrName) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+_REGEX_SPECIAL = ".$|()[]{}^?*+\\"
+
+# White space removed by :func:`trim_space`: space, tab, LF, VT, FF, CR.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def _quoted(sep: str) -> str:
-    """A Java regex matching ``sep`` literally."""
+    """A Java regex matching ``sep`` literally.
+
+    A single plain character (or a backslash and a punctuation character)
+    keeps Java's fast split path, which avoids the regex engine.
+    """
+    if len(sep) == 1:
+        return "\\" + sep if sep in _REGEX_SPECIAL else sep
     return "\\Q" + sep + "\\E"
 
 
@@ -41,7 +53,7 @@ def split_drop_trailing(x: ColumnOrName, sep: str) -> Column:
     ``''`` gives ``['']``.
     """
     x = _c(x)
-    trimmed = F.regexp_replace(x, "(?:" + _quoted(sep) + ")+$", "")
+    trimmed = F.rtrim(x, F.lit(sep)) if len(sep) == 1 else F.regexp_replace(x, "(?:" + _quoted(sep) + ")+$", "")
     return (
         F.when(x.isNull(), F.lit(None))
         .when((x != F.lit("")) & (trimmed == F.lit("")), F.array().cast("array<string>"))
@@ -94,7 +106,7 @@ def form_encode(x: ColumnOrName) -> Column:
 
 def trim_space(x: ColumnOrName) -> Column:
     """Remove leading and trailing white space (space, tab, CR, LF, FF, VT)."""
-    return F.regexp_replace(_c(x), "^\\s+|\\s+$", "")
+    return F.trim(_c(x), F.lit(WHITE_SPACE))
 
 
 def empty_to_null(x: ColumnOrName) -> Column:
