@@ -1,6 +1,7 @@
 """Structured Streaming jobs over text files arriving in a watched folder."""
 
 from partfeed.streaming.files import (
+    arriving_files,
     arriving_lines,
     count_lines_per_batch,
     file_lines,
@@ -10,6 +11,7 @@ from partfeed.streaming.files import (
 )
 
 __all__ = [
+    "arriving_files",
     "arriving_lines",
     "count_lines_per_batch",
     "file_lines",
