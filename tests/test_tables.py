@@ -80,13 +80,10 @@ def test_first_matching_tier_wins_and_missing_terms_default(spark):
 
 
 def test_containment_fallback_without_broadcast_matches(spark, monkeypatch):
-    from partfeed.operators import sizing
-
     c = cats(spark, [("90", "Parts > Mirrors"), ("100", "Parts > Mirrors > Heated"), ("200", "Hardware > springs")])
     terms = spark.createDataFrame([("Mirror",), ("ring",), ("zzz",), ("Parts > Mirrors > Heated",)], "term string")
     expected = sorted(tuple(r) for r in categories.category_matches(terms, c).collect())
-    monkeypatch.setattr(sizing, "DEFAULT_MAX_ROWS", 0)
-    monkeypatch.setattr(categories, "checked_broadcast", lambda df, max_rows=0, max_bytes=0: (df.checkpoint(), False))
+    monkeypatch.setattr(categories, "checked_broadcast", lambda df, *args, **kwargs: (df, False))
     fallback = sorted(tuple(r) for r in categories.category_matches(terms, c).collect())
     assert fallback == expected
     assert ("ring", "200", "Hardware > springs") in fallback and len(fallback) == 4
