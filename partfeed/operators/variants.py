@@ -66,20 +66,32 @@ def number_within_groups(
     h = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
     sized = df.withColumn("_h", h)
     counts = sized.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    counts = counts.select(group, F.ceil(F.col("_n") / F.lit(rows_per_bucket)).cast("long").alias("_nb"))
+    counts = counts.select(
+        F.col(group).alias("_g"), F.ceil(F.col("_n") / F.lit(rows_per_bucket)).cast("long").alias("_nb")
+    )
     counts, _ = checked_broadcast(counts)
-    bucketed = sized.join(counts, group).withColumn("_b", F.pmod(F.col("_h"), F.col("_nb")))
+    bucketed = (
+        sized.join(counts, sized[group] == counts["_g"])
+        .drop("_g")
+        .withColumn("_b", F.pmod(F.col("_h"), F.col("_nb")))
+    )
     local = bucketed.withColumn(
         "_local",
         F.row_number().over(Window.partitionBy(group, "_b").orderBy("_h", *order)),
     )
     sizes = bucketed.groupBy(group, "_b").agg(F.count(F.lit(1)).alias("_bn"))
-    offsets = sizes.withColumn(
-        "_off",
-        F.sum("_bn").over(Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select(group, "_b", F.coalesce(F.col("_off"), F.lit(0)).alias("_off"))
-    numbered = local.join(offsets, [group, "_b"])
-    return numbered.withColumn(out, F.col("_off") + F.col("_local")).drop("_h", "_nb", "_b", "_local", "_off")
+    offsets = sizes.select(
+        F.col(group).alias("_g"),
+        F.col("_b").alias("_ob"),
+        F.coalesce(
+            F.sum("_bn").over(Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_off"),
+    )
+    numbered = local.join(offsets, (local[group] == offsets["_g"]) & (local["_b"] == offsets["_ob"]))
+    return numbered.withColumn(out, F.col("_off") + F.col("_local")).drop(
+        "_h", "_nb", "_b", "_local", "_off", "_g", "_ob"
+    )
 
 
 def number_group_items(staged: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
