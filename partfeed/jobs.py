@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partfeed.functions import rules
 from partfeed.operators import attributes, audit, catalog, categories, fitment, labels, links
 from partfeed.operators import pricing, publish, titles, variants
 from partfeed.sources.taxonomy import parse_taxonomy as parse_category_lines
@@ -82,8 +83,15 @@ def fitment_rows(spark, data_dir):
     return _fitment(spark, data_dir)
 
 
+def _expanded(spark, data_dir, keep):
+    """Listable listings expanded per fitment entry, not de-duplicated."""
+    listable = _listable(spark, data_dir).withColumn("condition", rules.condition_out("condition"))
+    return fitment.expand_fitment(listable, keep=keep)
+
+
 def engine_labels(spark, data_dir):
-    return fitment.engine_labels(_fitment(spark, data_dir)).select("Engine", "Liter", "Cylinders", "engine_label")
+    engines = _expanded(spark, data_dir, ("PartNumber",)).select("Engine")
+    return fitment.engine_labels(engines).select("Engine", "Liter", "Cylinders", "engine_label")
 
 
 def normalize_condition(spark, data_dir):
@@ -96,11 +104,11 @@ def fitment_summary(spark, data_dir):
 
 
 def vehicle_keys(spark, data_dir):
-    return fitment.vehicle_keys(_fitment(spark, data_dir))
+    return fitment.vehicle_keys(fitment.fitment_row_keys(_listable(spark, data_dir)))
 
 
 def parts_per_vehicle(spark, data_dir):
-    return fitment.parts_per_vehicle(_fitment(spark, data_dir))
+    return fitment.parts_per_vehicle(fitment.fitment_row_keys(_listable(spark, data_dir)))
 
 
 # --- attributes and prices --------------------------------------------------
@@ -110,7 +118,7 @@ def priced_parts(spark, data_dir):
 
 
 def normalize_brand(spark, data_dir):
-    return attributes.normalize_brand(_fitment(spark, data_dir))
+    return attributes.normalize_brand(_expanded(spark, data_dir, ("Brand", "condition")))
 
 
 def product_type_paths(spark, data_dir):
@@ -120,7 +128,7 @@ def product_type_paths(spark, data_dir):
 def fitment_descriptions(spark, data_dir):
     listable = _listable(spark, data_dir)
     summary = fitment.fitment_summary(fitment.expand_fitment(listable, keep=("PartNumber",)))
-    return attributes.fitment_descriptions(fitment.fitment_rows(listable), summary)
+    return attributes.fitment_descriptions(fitment.with_fitment(listable), summary)
 
 
 def certification_text(spark, data_dir):
@@ -177,7 +185,7 @@ def stage_counts(spark, data_dir):
     """Row and distinct part counts after fitment, staging and publishing."""
     staged, published = _refresh(spark, data_dir)
     parts = [
-        ("listable_fitment", _fitment(spark, data_dir), "PartNumber"),
+        ("listable_fitment", fitment.fitment_row_keys(_listable(spark, data_dir)), "PartNumber"),
         ("staged", staged, "mpn"),
         ("published", published, "mpn"),
     ]

@@ -9,7 +9,11 @@ from partfeed.functions import rules
 
 
 def normalize_brand(fitment: DataFrame) -> DataFrame:
-    """Each distinct (brand, recoded condition, make) and its feed brand."""
+    """Each distinct (brand, recoded condition, make) and its feed brand.
+
+    ``fitment`` holds Brand, condition (recoded) and Make per fitted vehicle;
+    de-duplicated fitment rows are not needed, as only distinct triples count.
+    """
     keys = fitment.select(F.col("Brand").alias("source_brand"), "condition", "Make").distinct()
     return keys.withColumn("brand", rules.feed_brand("source_brand", "condition", "Make"))
 
@@ -26,6 +30,8 @@ def product_type_paths(listings: DataFrame) -> DataFrame:
 def fitment_descriptions(fitment: DataFrame, summary: DataFrame) -> DataFrame:
     """Descriptions extended with the part's sub-models, engines, certification.
 
+    ``fitment`` holds PartNumber, Description and certification of every
+    listing that has fitment rows (one row per listing is enough);
     ``summary`` comes from :func:`partfeed.operators.fitment.fitment_summary`.
     """
     keys = (
