@@ -35,9 +35,10 @@ def year_ranges(staged: DataFrame, keys: Sequence[str] = YEAR_GROUP_COLUMNS) ->
     Gaps and islands: distinct (group, year) rows are numbered in year order
     within the group; year minus number is constant along a run. The numbering
     window sees only distinct years, so no group is larger than its year span.
+    Years are read as integers of up to 38 digits.
     """
     y = F.col("Year")
-    valid = staged.where(y.rlike("^ *[0-9]+ *\\z")).select(*keys, F.trim(y).cast("bigint").alias("_y"))
+    valid = staged.where(y.rlike("^ *[0-9]+ *\\z")).select(*keys, F.trim(y).try_cast("decimal(38,0)").alias("_y"))
     years = valid.where(F.col("_y").isNotNull()).distinct()
     w = Window.partitionBy(*keys).orderBy("_y")
     runs = years.withColumn("_run", F.col("_y") - F.row_number().over(w))

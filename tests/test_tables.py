@@ -158,3 +158,10 @@ def test_rows_equal_after_cleaning_publish_once(spark):
     assert sorted(r.availability for r in out) == ["in stock", "preorder"]
     assert {r.google_product_category for r in out} == {"1"}
     assert len({r.id for r in out}) == 2
+
+
+def test_year_ranges_read_long_digit_years_as_integers(spark):
+    years = ["2001", "2002", "123456789012345678901234", "123456789012345678901235", " 2004"]
+    df = staged(spark, [{"mpn": "X", "Year": y} for y in years])
+    ranges = sorted(r.year_range for r in variants.year_ranges(df).collect())
+    assert ranges == ["123456789012345678901234-123456789012345678901235", "2001-2002", "2004"]
