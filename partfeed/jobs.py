@@ -4,9 +4,9 @@ Each job takes a Spark session and a folder holding the feed tables as
 ``<name>.parquet`` (``catalogue``, ``price_list``, ``staged_listings``,
 ``taxonomy_lines``, ``listing_links``) and returns a DataFrame. Columns are
 bound by header name, case-insensitively, and read as text. Jobs that publish
-files write them under the session's shared checkpoint folder
-(``spark.checkpoint.dir``), replacing their earlier output, and return the
-files read back, so the result is computed once.
+files write them into a new run folder under the session's shared checkpoint
+folder (``spark.checkpoint.dir``), which supersedes earlier runs, and return
+the files read back, so the result is computed once.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from partfeed.sources.taxonomy import parse_taxonomy as parse_category_lines
 from partfeed.plans.publish import publish_feed as publish_plan
 from partfeed.plans.stage import stage_feed as stage_plan
 from partfeed.plans.variant_feed import variant_feed as variant_feed_plan
-from partfeed.session import job_dir
+from partfeed.session import run_dir
 from partfeed.sources import read_delimited, read_table, select_text_columns, write_delimited
 from partfeed.schema import (
     CATALOGUE_COLUMNS,
@@ -156,19 +156,19 @@ def _write_and_reread(spark, df, path, columns, label, key="mpn"):
 def stage_feed(spark, data_dir):
     """Stage the feed, write it as '^'-separated files, report its counts."""
     staged = stage_plan(load_catalogue(spark, data_dir), load_prices(spark, data_dir))
-    out = job_dir(spark, "stage_feed", data_dir)
+    out = run_dir(spark, "stage_feed", data_dir)
     return _write_and_reread(spark, staged, f"{out}/staged", STAGED_COLUMNS, "staged feed")
 
 
 def publish_feed(spark, data_dir):
     """Publish the staged listings with ids and categories; write and count."""
     published = publish_plan(load_staged(spark, data_dir), load_categories(spark, data_dir))
-    out = job_dir(spark, "publish_feed", data_dir)
+    out = run_dir(spark, "publish_feed", data_dir)
     return _write_and_reread(spark, published, f"{out}/published", PUBLISHED_COLUMNS, "published feed")
 
 
 def _refresh(spark, data_dir):
-    out = job_dir(spark, "feed_refresh", data_dir)
+    out = run_dir(spark, "feed_refresh", data_dir)
     staged = stage_plan(load_catalogue(spark, data_dir), load_prices(spark, data_dir))
     staged = _write_and_reread(spark, staged, f"{out}/staged", STAGED_COLUMNS, "staged feed")
     published = publish_plan(staged, load_categories(spark, data_dir))
@@ -199,7 +199,7 @@ def feed_counts(spark, data_dir):
 
 def feed_file_round_trip(spark, data_dir):
     """Write the staged listings as '^'-separated text and read them back."""
-    out = job_dir(spark, "feed_file_round_trip", data_dir)
+    out = run_dir(spark, "feed_file_round_trip", data_dir)
     write_delimited(load_staged(spark, data_dir), f"{out}/staged")
     return read_delimited(spark, f"{out}/staged", columns=STAGED_COLUMNS)
 

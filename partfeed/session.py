@@ -9,6 +9,8 @@ so every executor can read them back after a loss.
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -38,10 +40,17 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for one job's output over one input folder.
-
-    The same job over the same input always lands in the same place, so a
-    rerun replaces its earlier output.
-    """
+    """The folder holding one job's runs over one input folder."""
     digest = hashlib.sha256(source.encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/partfeed/{job}/{digest}"
+
+
+def run_dir(spark: SparkSession, job: str, source: str) -> str:
+    """A new folder for one run of a job, named by start time.
+
+    Each run writes a complete output of its own; the newest run folder
+    supersedes the earlier ones. Nothing is deleted: retention of old runs is
+    left to the storage's own policy.
+    """
+    stamp = time.strftime("%Y%m%dT%H%M%SZ", time.gmtime())
+    return f"{job_dir(spark, job, source)}/run-{stamp}-{uuid.uuid4().hex[:8]}"
