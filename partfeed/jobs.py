@@ -140,8 +140,8 @@ def price_conflicts(spark, data_dir):
 
 
 def unpriced_parts(spark, data_dir):
-    listable = catalog.listable_parts(load_catalogue(spark, data_dir))
-    return pricing.unpriced_parts(listable, load_prices(spark, data_dir))
+    listings = catalog.listing_keys(_listable(spark, data_dir), ["PartNumber"])
+    return pricing.unpriced_parts(listings, load_prices(spark, data_dir))
 
 
 # --- the two feed stages ----------------------------------------------------
@@ -229,9 +229,8 @@ def assign_category(spark, data_dir):
 
 def category_counts(spark, data_dir):
     raw = _listable(spark, data_dir)
-    return categories.category_counts(
-        catalog.distinct_catalogue(raw), load_categories(spark, data_dir), terms_from=raw
-    )
+    listings = catalog.listing_keys(raw, ["PartNumber", "ProductType", "SubCategoryName", "CategoryName"])
+    return categories.category_counts(listings, load_categories(spark, data_dir), terms_from=raw)
 
 
 def category_tier_counts(spark, data_dir):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partfeed.functions import rules
+from partfeed.functions.text import row_fingerprint
 from partfeed.schema import CATALOGUE_COLUMNS
 
 # Part types that are never advertised in the main feed (exact match).
@@ -34,6 +35,17 @@ def listable_parts(catalogue: DataFrame) -> DataFrame:
     return distinct_catalogue(listable(catalogue))
 
 
+def listing_keys(listings: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Distinct listings as narrow rows: a fingerprint of the 15 feed columns
+    plus the ``keep`` columns.
+
+    Counting these rows counts distinct listings exactly, while the shuffle
+    carries a 64-character key instead of descriptions and fitment lists.
+    """
+    key = F.coalesce(row_fingerprint(*CATALOGUE_COLUMNS), F.lit(""))
+    return listings.select(key.alias("_listing"), *keep).distinct()
+
+
 def normalize_condition(catalogue: DataFrame) -> DataFrame:
     """Each distinct condition and its feed value ('refurbished' recoding)."""
     c = catalogue.select(F.col("condition").alias("source_condition")).distinct()
