@@ -2,7 +2,6 @@
 
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from partfeed.operators import audit, catalog, categories, fitment, pricing, publish, variants
 from partfeed.plans.publish import publish_feed
