@@ -59,22 +59,25 @@ def number_within_groups(
     """Number each group's rows 1..n without gaps, splitting large groups.
 
     A plain ``row_number`` over a group sorts the whole group in one task, so
-    one hot group would stall the job. Instead each group is cut into
-    ``ceil(n / rows_per_bucket)`` buckets by a row hash; buckets are numbered
-    in parallel, and each bucket's offset is the running total of the bucket
-    sizes before it (a window over at most a few rows per group).
+    one hot group would stall the job. Instead, groups larger than
+    ``rows_per_bucket`` are cut into ``ceil(n / rows_per_bucket)`` buckets by
+    a row hash; buckets are numbered in parallel, and each bucket's offset is
+    the running total of the bucket sizes before it (a window over a few rows
+    per group). Only the hot groups are joined to the rows, and there are at
+    most ``rows / rows_per_bucket`` of them, so that table is broadcast after
+    its size check; other groups stay in bucket 0 without any join.
     """
     h = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
     sized = df.withColumn("_h", h)
     counts = sized.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    counts = counts.select(
+    hot = counts.where(F.col("_n") > F.lit(rows_per_bucket)).select(
         F.col(group).alias("_g"), F.ceil(F.col("_n") / F.lit(rows_per_bucket)).cast("long").alias("_nb")
     )
-    counts, _ = checked_broadcast(counts)
+    hot, _ = checked_broadcast(hot)
     bucketed = (
-        sized.join(counts, sized[group] == counts["_g"])
+        sized.join(hot, sized[group] == hot["_g"], "left")
         .drop("_g")
-        .withColumn("_b", F.pmod(F.col("_h"), F.col("_nb")))
+        .withColumn("_b", F.pmod(F.col("_h"), F.coalesce(F.col("_nb"), F.lit(1))))
     )
     local = bucketed.withColumn(
         "_local",
@@ -159,6 +162,9 @@ def expand_variants(items: DataFrame, links: DataFrame, carry: Sequence[str] = (
         .groupBy("mpn")
         .agg(F.min_by("link", "link_id").alias("_static_link"))
     )
+    # One row per part: broadcast it when measured small, so items of a part
+    # listed for thousands of vehicles are not funnelled into one join task.
+    static_links, _ = checked_broadcast(static_links)
     vehicle_links = (
         fields.where(F.col("_year").isNotNull())
         .groupBy("mpn", "_year", "_make", "_model")
