@@ -164,3 +164,15 @@ def test_year_ranges_read_long_digit_years_as_integers(spark):
     df = staged(spark, [{"mpn": "X", "Year": y} for y in years])
     ranges = sorted(r.year_range for r in variants.year_ranges(df).collect())
     assert ranges == ["123456789012345678901234-123456789012345678901235", "2001-2002", "2004"]
+
+
+def test_group_numbering_splits_a_group_holding_a_third_of_rows(spark):
+    hot = [{"item_group_id": "HOT", "mpn": "HOT", "Year": str(i)} for i in range(3000)]
+    small = [{"item_group_id": f"G{i}", "mpn": f"G{i}", "Year": y} for i in range(3000) for y in ("1", "2")]
+    out = variants.number_group_items(staged(spark, hot + small), rows_per_bucket=50).collect()
+    by_group = {}
+    for r in out:
+        by_group.setdefault(r.item_group_id, []).append(r.serial_id)
+    assert sorted(by_group["HOT"]) == sorted(f"HOT_{k:02d}" for k in range(1, 3001))
+    assert all(sorted(v) == [f"{g}_01", f"{g}_02"] for g, v in by_group.items() if g != "HOT")
+    assert len(out) == 9000
