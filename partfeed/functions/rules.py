@@ -90,11 +90,13 @@ POPULAR_FLAG = "popular"
 
 
 def condition_out(condition: ColumnOrName) -> Column:
+    """'refurbished' for the remanufactured spellings; other conditions unchanged."""
     c = _c(condition)
     return F.when(c.isin(*REMANUFACTURED_SPELLINGS), F.lit("refurbished")).otherwise(c)
 
 
 def merged_brand(brand: ColumnOrName) -> Column:
+    """The brand with combined spellings merged, in the listed order."""
     b = _c(brand)
     for search, target in BRAND_MERGES:
         b = replace_all(b, search, target)
@@ -118,6 +120,7 @@ def make_brand(make: ColumnOrName) -> Column:
 
 
 def certification_text(certification: ColumnOrName) -> Column:
+    """Display text for the known certification codes; other values unchanged."""
     c = _c(certification)
     out = F
     for code, text in CERTIFICATION_TEXT:
@@ -126,6 +129,7 @@ def certification_text(certification: ColumnOrName) -> Column:
 
 
 def availability_text(availability: ColumnOrName) -> Column:
+    """Feed wording for a stock flag; anything but 'Y' or 'N' is a preorder."""
     a = _c(availability)
     out = F
     for flag, text in AVAILABILITY_TEXT:
@@ -159,6 +163,7 @@ def engine_label(liter: ColumnOrName, cylinders: ColumnOrName) -> Column:
 
 
 def part_type_label(part_type: ColumnOrName, certification: ColumnOrName) -> Column:
+    """Campaign label of a part type: NULL type gives NULL, then the ordered rules."""
     pt, cert = _c(part_type), _c(certification)
     out = F.when(pt.isNull(), F.lit(None).cast("string")).when(
         cert == F.lit(CERTIFIED_LABEL_CERTIFICATION), F.lit(PART_TYPE_LABEL_DEFAULT)
@@ -176,6 +181,7 @@ def part_type_label(part_type: ColumnOrName, certification: ColumnOrName) -> Col
 
 
 def price_band(price: ColumnOrName) -> Column:
+    """'<100', '<200' or '>200' for a decimal price (bounds inclusive); NULL otherwise."""
     v = decimal_number(price)
     out = F
     for bound, label in PRICE_BANDS:
@@ -184,10 +190,12 @@ def price_band(price: ColumnOrName) -> Column:
 
 
 def popular_label(label: ColumnOrName, popular: ColumnOrName) -> Column:
+    """'popular' when the flag is exactly 'popular', else the given label."""
     return F.when(_c(popular) == F.lit(POPULAR_FLAG), F.lit(POPULAR_FLAG)).otherwise(_c(label))
 
 
 def inferred_position(description: ColumnOrName, position: ColumnOrName) -> Column:
+    """The side named in a description (case-insensitive, first match), else the position."""
     d = _c(description)
     low = F.lower(d)
     out = F.when(d.isNull(), F.lit(None).cast("string"))

@@ -110,6 +110,7 @@ def trim_space(x: ColumnOrName) -> Column:
 
 
 def empty_to_null(x: ColumnOrName) -> Column:
+    """NULL for '', the value otherwise."""
     return F.nullif(_c(x), F.lit(""))
 
 

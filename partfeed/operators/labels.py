@@ -11,21 +11,25 @@ from partfeed.operators.pricing import distinct_prices
 
 
 def part_type_labels(staged: DataFrame) -> DataFrame:
+    """Each distinct (part type, certification) with its campaign label."""
     keys = staged.select("ProType", "certification").distinct()
     return keys.withColumn("label", rules.part_type_label("ProType", "certification"))
 
 
 def price_band_labels(staged: DataFrame) -> DataFrame:
+    """Each distinct price with its campaign price band."""
     keys = staged.select("price").distinct()
     return keys.withColumn("price_band", rules.price_band("price"))
 
 
 def popular_label_of(part_type="ProductType", certification="certification", popular="popular"):
+    """The part type label of the worded certification, and that label with the popularity override."""
     base = rules.part_type_label(F.col(part_type), rules.certification_text(certification))
     return base, rules.popular_label(base, popular)
 
 
 def popular_labels(catalogue: DataFrame) -> DataFrame:
+    """Each distinct (type, certification, flag) with its base and overridden label."""
     keys = catalogue.select("ProductType", "certification", "popular").distinct()
     base, custom = popular_label_of()
     return keys.select("ProductType", "certification", "popular", base.alias("base_label"), custom.alias("custom_label"))

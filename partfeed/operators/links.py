@@ -18,6 +18,7 @@ SLUG_COLUMNS = ("CategoryName", "SubCategoryName", "ProductType", "Position")
 
 
 def normalize_gtin(catalogue: DataFrame) -> DataFrame:
+    """Each distinct barcode, normalised to 8 or 12 digits, with its six-character prefix."""
     g = catalogue.select("ItemLevelGTIN").distinct()
     g = g.withColumn("gtin", rules.normalized_gtin("ItemLevelGTIN"))
     return g.withColumn("gtin_prefix", F.left(F.col("gtin"), F.lit(6)))
@@ -30,6 +31,7 @@ def sku_id(part_number="PartNumber", part_type="ProductType", position="Position
 
 
 def sku_ids(catalogue: DataFrame) -> DataFrame:
+    """Each distinct (part, type, position) with its SKU id."""
     keys = catalogue.select("PartNumber", "ProductType", "Position").distinct()
     return keys.withColumn("sku_id", sku_id())
 
@@ -64,6 +66,7 @@ def url_path(category="CategoryName", part_type="ProductType", position="Positio
 
 
 def url_paths(catalogue: DataFrame) -> DataFrame:
+    """Each distinct (category, type, position, part) with its site path."""
     keys = catalogue.select("CategoryName", "ProductType", "Position", "PartNumber").distinct()
     return keys.withColumn("url_path", url_path())
 
@@ -77,6 +80,7 @@ def position_segment(position="Position"):
 
 
 def link_segments(catalogue: DataFrame) -> DataFrame:
+    """Each distinct attribute combination, form-encoded, with its position segment."""
     keys = catalogue.select("CategoryName", "SubCategoryName", "ProductType", "Position").distinct()
     return keys.select(
         "CategoryName", "SubCategoryName", "ProductType", "Position",
@@ -117,6 +121,7 @@ def static_pdp(link="link"):
 
 
 def rewrite_links(links: DataFrame, base_url: str) -> DataFrame:
+    """Mobile link, link depth and vehicle and static product-page links per listing link."""
     return links.select(
         "link_id",
         "mpn",

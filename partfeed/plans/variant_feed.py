@@ -25,6 +25,7 @@ VARIANT_FEED_COLUMNS = (
 
 
 def variant_feed(staged: DataFrame, links: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Both listings of every cleaned staged item, with serials, links and campaign labels."""
     items = with_listing_ids(dedupe_listings(staged)).where(F.col("item_group_id").isNotNull())
     numbered = number_within_groups(items, "item_group_id", ["id"])
     numbered = numbered.withColumn(
