@@ -39,6 +39,22 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make the context checkpoint into the session's shared folder.
+
+    ``spark.checkpoint.dir`` may have been set on the session after the
+    context started; the context then has no checkpoint folder yet and takes
+    the session's. An existing context setting is left as it is.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    path = shared_dir(spark)
+    sc.setCheckpointDir(path)
+    return path
+
+
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """The folder holding one job's runs over one input folder."""
     digest = hashlib.sha256(source.encode("utf-8")).hexdigest()[:12]
