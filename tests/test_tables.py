@@ -3,6 +3,8 @@
 from collections import Counter
 
 
+from pyspark.sql import functions as F
+
 from partfeed.operators import audit, catalog, categories, fitment, pricing, publish, variants
 from partfeed.plans.publish import publish_feed
 from partfeed.sources.taxonomy import parse_taxonomy
@@ -78,6 +80,21 @@ def test_first_matching_tier_wins_and_missing_terms_default(spark):
                            ("4", "888", "default"): 2})
 
 
+def test_containment_fallback_equals_broadcast_join_on_real_terms(spark, data_root, monkeypatch):
+    from partfeed import jobs
+
+    folder = f"{data_root}/sf0.001"
+    staged_rows = jobs.load_staged(spark, folder)
+    terms = categories._usable_terms(
+        staged_rows.select(F.explode(F.array("ProType", "SubCategoryName", "CategoryName")).alias("term"))
+    )
+    c = jobs.load_categories(spark, folder)
+    expected = sorted(tuple(r) for r in categories.category_matches(terms, c).collect())
+    monkeypatch.setattr(categories, "checked_broadcast", lambda df, *args, **kwargs: (df, False))
+    fallback = sorted(tuple(r) for r in categories.category_matches(terms, c).collect())
+    assert fallback == expected and len(expected) > 100
+
+
 def test_containment_fallback_without_broadcast_matches(spark, monkeypatch):
     c = cats(spark, [("90", "Parts > Mirrors"), ("100", "Parts > Mirrors > Heated"), ("200", "Hardware > springs")])
     terms = spark.createDataFrame([("Mirror",), ("ring",), ("zzz",), ("Parts > Mirrors > Heated",)], "term string")
