@@ -26,6 +26,29 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(
+    input_bytes: int,
+    *,
+    fan_out: float = 8.0,
+    partition_bytes: int = 128 * 1024 * 1024,
+    min_partitions: int = 200,
+) -> dict[str, str]:
+    """Settings for a cluster run over ``input_bytes`` of feed tables.
+
+    Adaptive execution merges shuffle partitions that turn out small but
+    cannot split a shuffle that starts with too few, so the initial count
+    is sized for the largest shuffle: the input times the fitment fan-out
+    (vehicles per listing), in partitions of ``partition_bytes``.
+    """
+    initial = max(min_partitions, int(input_bytes * fan_out // partition_bytes) + 1)
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(initial),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+    }
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from the session settings."""
     path = spark.conf.get("spark.checkpoint.dir", None)
