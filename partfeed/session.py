@@ -29,23 +29,24 @@ RECOMMENDED_CONF = {
 def cluster_conf(
     input_bytes: int,
     *,
-    fan_out: float = 8.0,
-    partition_bytes: int = 128 * 1024 * 1024,
+    partition_bytes: int = 512 * 1024 * 1024,
     min_partitions: int = 200,
+    max_partitions: int = 200_000,
 ) -> dict[str, str]:
     """Settings for a cluster run over ``input_bytes`` of feed tables.
 
     Adaptive execution merges shuffle partitions that turn out small but
-    cannot split a shuffle that starts with too few, so the initial count
-    is sized for the largest shuffle: the input times the fitment fan-out
-    (vehicles per listing), in partitions of ``partition_bytes``.
+    cannot split a shuffle that starts with too few, so the initial count is
+    sized from the input. The feed plans never shuffle fitment-expanded wide
+    rows, so their largest shuffle is about the size of the largest input
+    table; ``partition_bytes`` of it per partition, within the bounds.
     """
-    initial = max(min_partitions, int(input_bytes * fan_out // partition_bytes) + 1)
+    wanted = int(input_bytes // partition_bytes) + 1
+    initial = max(min_partitions, min(max_partitions, wanted))
     return {
         **RECOMMENDED_CONF,
         "spark.sql.shuffle.partitions": str(initial),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
     }
 
 
