@@ -37,8 +37,8 @@ def cluster_conf(
 
     Adaptive execution merges shuffle partitions that turn out small but
     cannot split a shuffle that starts with too few, so the initial count is
-    sized from the input. The feed plans never shuffle fitment-expanded wide
-    rows, so their largest shuffle is about the size of the largest input
+    sized from the input. The feed pipelines never shuffle fitment-expanded
+    wide rows, so their largest shuffle is about the size of the largest input
     table; ``partition_bytes`` of it per partition, within the bounds.
     """
     wanted = int(input_bytes // partition_bytes) + 1
