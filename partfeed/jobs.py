@@ -409,7 +409,8 @@ def expand_variants(spark, data_dir):
 
 def variant_feed(spark, data_dir):
     """The advertising feed: both variants of each item with titles, links,
-    mobile links, campaign labels (popularity, price band) and serials."""
+    mobile and product-page links, campaign labels (popularity, price band)
+    and serials."""
     return variant_feed_plan(
-        load_staged(spark, data_dir), load_links(spark, data_dir), load_catalogue(spark, data_dir)
+        load_staged(spark, data_dir), load_links(spark, data_dir), load_catalogue(spark, data_dir), SITE_BASE_URL
     )

@@ -13,19 +13,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partfeed.functions import rules
-from partfeed.operators.links import mobile_link
+from partfeed.operators.links import mobile_link, static_pdp, vehicle_pdp
 from partfeed.operators.publish import dedupe_listings, with_listing_ids
 from partfeed.operators.sizing import checked_broadcast
 from partfeed.operators.variants import expand_variants, number_within_groups
 
 VARIANT_FEED_COLUMNS = (
-    "serial_id", "id", "variant", "mpn", "title", "link", "mobile_link",
+    "serial_id", "id", "variant", "mpn", "title", "link", "mobile_link", "pdp_link",
     "custom_label_0", "custom_label_1", "price", "availability",
 )
 
 
-def variant_feed(staged: DataFrame, links: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Both listings of every cleaned staged item, with serials, links and campaign labels."""
+def variant_feed(staged: DataFrame, links: DataFrame, catalogue: DataFrame, base_url: str) -> DataFrame:
+    """Both listings of every cleaned staged item, with serials, links and campaign labels.
+
+    ``pdp_link`` is the product page of the listing's link: the static page
+    for the static listing, the vehicle page (under ``base_url``) for the
+    vehicle listing.
+    """
     items = with_listing_ids(dedupe_listings(staged)).where(F.col("item_group_id").isNotNull())
     numbered = number_within_groups(items, "item_group_id", ["id"])
     numbered = numbered.withColumn(
@@ -41,9 +46,11 @@ def variant_feed(staged: DataFrame, links: DataFrame, catalogue: DataFrame) -> D
     listings = expand_variants(
         enriched, links, carry=("serial_id", "_popular", "custom_label_1", "price", "availability")
     )
+    pdp = F.when(F.col("variant") == F.lit("static"), static_pdp("link")).otherwise(vehicle_pdp(base_url, "link"))
     return listings.select(
         "serial_id", "id", "variant", "mpn", "title", "link",
         mobile_link("link").alias("mobile_link"),
+        pdp.alias("pdp_link"),
         rules.popular_label("label", "_popular").alias("custom_label_0"),
         "custom_label_1", "price", "availability",
     )

@@ -97,13 +97,14 @@ def test_variant_feed_marks_best_sellers_popular(spark):
         "link_id bigint, mpn string, link string",
     )
     cat = catalogue(spark, [{"PartNumber": "P1", "popular": "popular"}, {"PartNumber": "P2", "popular": "Popular"}])
-    got = sorted((r.mpn, r.variant, r.serial_id, r.link, r.mobile_link, r.custom_label_0, r.custom_label_1)
-                 for r in variant_feed(items, links, cat).collect())
+    got = sorted((r.mpn, r.variant, r.serial_id, r.link, r.mobile_link, r.pdp_link, r.custom_label_0, r.custom_label_1)
+                 for r in variant_feed(items, links, cat, "https://www.shop.example").collect())
     assert got == [
         ("P1", "static", "P1_01", "https://www.shop.example/body/hood/p1", "https://m.shop.example/body/hood/p1",
-         "popular", "<200"),
+         "https://www.shop.example/pdp/body/hood/p1", "popular", "<200"),
         ("P1", "vehicle", "P1_01", "https://www.shop.example/body/hood/p1/2010/mont_vale/kite_s_t",
-         "https://m.shop.example/body/hood/p1/2010/mont_vale/kite_s_t", "popular", "<200"),
-        ("P2", "static", "P2_01", None, None, "Hood", None),
-        ("P2", "vehicle", "P2_01", None, None, "Hood", None),
+         "https://m.shop.example/body/hood/p1/2010/mont_vale/kite_s_t",
+         "https://www.shop.example/pdp/body/hood/p1?year=2010&make=mont_vale&model=kite_s_t", "popular", "<200"),
+        ("P2", "static", "P2_01", None, None, None, "Hood", None),
+        ("P2", "vehicle", "P2_01", None, None, None, "Hood", None),
     ]
