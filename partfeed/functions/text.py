@@ -141,10 +141,8 @@ def row_fingerprint(*cols: ColumnOrName) -> Column:
     NULL is written as ``-``, so NULL, '' and values split differently across
     columns all give different text, hence different fingerprints.
     """
-    parts = [
-        F.when(_c(c).isNull(), F.lit("-")).otherwise(
-            F.concat(F.length(_c(c)).cast("string"), F.lit(":"), _c(c))
-        )
-        for c in cols
-    ]
+    null_mark, colon = F.lit("-"), F.lit(":")
+    parts = []
+    for value in map(_c, cols):
+        parts.append(F.when(value.isNull(), null_mark).otherwise(F.concat(F.length(value).cast("string"), colon, value)))
     return F.sha2(F.concat_ws("|", *parts), 256)
