@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partfeed.llm.documents import map_rows, raw_text
-from partfeed.llm.samples import sample_rows
+from partfeed.llm.samples import distinct_texts, thinned
 
 _LETTERS = bytes(b for b in range(128) if chr(b).isalpha())
 _UPPER = bytes(range(65, 91))
@@ -106,7 +106,7 @@ def measured(docs: DataFrame) -> DataFrame:
 
 
 def train(docs: DataFrame, labels: DataFrame, *, max_documents: int = 10_000, max_chars: int = 200_000) -> QualityModel:
-    """Fit on trusted documents and unlabelled web text, at most ``max_documents`` of each.
+    """Fit on trusted documents and unlabelled web text, about ``max_documents`` of each.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 or 0). Rows marked 1 are the
     trusted documents. The share of good web text is estimated from the
@@ -117,9 +117,9 @@ def train(docs: DataFrame, labels: DataFrame, *, max_documents: int = 10_000, ma
     n, good = reviewed.agg(F.count("*"), F.sum("quality")).first()
     prior = ((good or 0) + 1) / (n + 2)
     texts = docs.select("doc_id", "text")
-    trusted = sample_rows(texts.join(reviewed.where("quality = 1"), "doc_id", "left_semi"), max_documents, max_chars)
-    read = lambda rows: np.array([r.measures for r in measured(rows).select("measures").collect()])
-    trusted_x, web_x = read(trusted), read(sample_rows(texts, max_documents, max_chars))
+    trusted = texts.join(thinned(reviewed.where("quality = 1"), max_documents), "doc_id", "left_semi")
+    read = lambda rows: np.array([r.measures for r in measured(distinct_texts(rows, max_chars)).select("measures").collect()])
+    trusted_x, web_x = read(trusted), read(thinned(texts, max_documents))
     if not len(trusted_x) or not len(web_x):
         width = len(features(b""))
         return QualityModel(np.zeros((width, _BINS - 1)), np.zeros(width * _BINS), float(np.log(prior / (1 - prior))))

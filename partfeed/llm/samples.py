@@ -13,11 +13,14 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % FOLDS == 1, F.lit(False))
 
 
-def sample_rows(docs: DataFrame, rows: int, max_chars: int) -> DataFrame:
-    """At most ``rows`` documents of at most ``max_chars`` characters, the same ones on each run.
-
-    Rows are taken in the order of a hash of their text, and equal texts
-    once, so a page that was copied a million times doesn't fill the sample.
-    """
-    short = docs.where(F.length("text") <= max_chars).withColumn("_order", F.xxhash64("text"))
-    return short.dropDuplicates(["_order"]).orderBy("_order").limit(rows).drop("_order")
+def thinned(rows: DataFrame, most: int) -> DataFrame:
+    """About ``most`` rows by a hash of their ``doc_id``, the same ones on each run; all if there are fewer."""
+    n = rows.count()
+    if n <= most:
+        return rows
+    return rows.where(F.xxhash64("doc_id", F.lit("sample")) < F.lit(int(2**64 * (most / n)) - 2**63))
+
+
+def distinct_texts(docs: DataFrame, max_chars: int) -> DataFrame:
+    """Texts of at most ``max_chars`` characters, equal ones once, so that copies don't weigh more."""
+    return docs.where(F.length("text") <= max_chars).withColumn("_text", F.xxhash64("text")).dropDuplicates(["_text"]).drop("_text")

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections import Counter
+from collections.abc import Iterator
+from itertools import chain, compress
 
 import numpy as np
 import pandas as pd
@@ -12,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partfeed.llm.documents import map_rows, raw_text
-from partfeed.llm.samples import sample_rows
+from partfeed.llm.samples import distinct_texts, thinned
 
 THRESHOLD = 0.7
 _MOST_WORDS = 500_000
@@ -25,7 +28,18 @@ _PLAIN = bytes(
 
 def parts(word: bytes) -> set[bytes]:
     """A word as itself and by its beginnings of 4 to 8 bytes, which inflected forms share."""
-    return {word + b" ", *(word[:n] for n in range(4, 9) if len(word) >= n)}
+    return {word + b" ", word[:4], word[:5], word[:6], word[:7], word[:8]}
+
+
+class _PartsIn(dict):
+    """The parts of each word that are in ``wanted``, worked out once per word."""
+
+    def __init__(self, wanted):
+        self.wanted = wanted
+
+    def __missing__(self, word: bytes) -> tuple[bytes, ...]:
+        found = self[word] = tuple(p for p in parts(word) if p in self.wanted)
+        return found
 
 
 class _WordWeights(dict):
@@ -71,8 +85,20 @@ class SentenceModel:
         return log_clean - others * math.log1p(math.exp(bias)), known
 
 
-def _bags(texts: list[bytes]) -> list[list[list[bytes]]]:
-    return [[s.split() for s in _SENTENCE.split(t.translate(_PLAIN)) if s.strip()] for t in texts]
+def _sentences(text: bytes) -> Iterator[list[bytes]]:
+    return filter(None, map(bytes.split, _SENTENCE.split(text.translate(_PLAIN))))
+
+
+def _telling_parts(texts: list[bytes], toxic: np.ndarray, min_documents: int) -> list[bytes]:
+    """Word parts of enough toxic documents that are three times as common there as in clean ones."""
+    seen, clean = Counter(), Counter()
+    for text in compress(texts, toxic == 1):
+        seen.update(set().union(*map(parts, set().union(*_sentences(text)))))
+    seen = {p: n for p, n in seen.items() if n >= min_documents}
+    known = _PartsIn(seen).__getitem__
+    for text in compress(texts, toxic == 0):
+        clean.update(set().union(*map(known, set().union(*_sentences(text)))))
+    return sorted(p for p, n in seen.items() if n * (toxic == 0).sum() >= 3 * clean[p] * toxic.sum())
 
 
 def fit(texts: list[bytes], toxic: list[int], *, min_documents: int = 5, steps: int = 300, evidence: float = 2.0) -> SentenceModel:
@@ -88,33 +114,35 @@ def fit(texts: list[bytes], toxic: list[int], *, min_documents: int = 5, steps:
     times as often there as in clean ones, are weighed. Without both kinds of
     documents every text gets the same low score.
     """
-    bags, y = _bags(texts), np.asarray(toxic, float)
+    y = np.asarray(toxic, float)
     if not len(y) or y.min() == y.max():
         return SentenceModel({}, -12.0)
-    seen = (Counter(), Counter())
-    for bag, mark in zip(bags, toxic):
-        seen[mark].update(set().union(*map(parts, {w for s in bag for w in s})))
-    often = lambda p: seen[1][p] / sum(toxic) >= 3 * seen[0][p] / (len(y) - sum(toxic))
-    names = sorted(p for p, n in seen[1].items() if n >= min_documents and often(p))
+    names = _telling_parts(texts, y, min_documents)
     number = {p: i for i, p in enumerate(names)}
-    doc_of, sentence_of, word_of = [], [], []
-    for d, bag in enumerate(bags):
-        for s in bag:
-            known = [number[p] for w in s for p in parts(w) if p in number]
-            word_of += known
-            sentence_of += [len(doc_of)] * len(known)
-            doc_of.append(d)
-    doc, sentence, word = (np.asarray(x, np.int64) for x in (doc_of, sentence_of, word_of))
+    known = _PartsIn(number).__getitem__
+    doc_of, sentence_of, part_of = array("i"), array("i"), array("i")
+    others = np.zeros(len(y))  # sentences without any of the parts, which all have the same probability
+    for d, text in enumerate(texts):
+        for s in _sentences(text):
+            if found := [number[p] for p in chain.from_iterable(map(known, s))]:
+                part_of.extend(found)
+                sentence_of.extend([len(doc_of)] * len(found))
+                doc_of.append(d)
+            else:
+                others[d] += 1
+    doc, sentence, part = (np.array(x, np.int64) for x in (doc_of, sentence_of, part_of))
     w, bias, cost = np.zeros(len(names)), -6.0, evidence / 4 / len(y)
     first, second, bias_first, bias_second = np.zeros_like(w), np.zeros_like(w), 0.0, 0.0
     for t in range(1, steps + 1):
-        z = np.clip(np.bincount(sentence, w[word], len(doc)) + bias, -30, 30)
+        z = np.clip(np.bincount(sentence, w[part], len(doc)) + bias, -30, 30)
         p = 1 / (1 + np.exp(-z))
-        clean = np.exp(np.bincount(doc, np.log1p(-p), len(y)))
+        p_other = 1 / (1 + np.exp(-np.clip(bias, -30, 30)))
+        clean = np.exp(np.bincount(doc, np.log1p(-p), len(y)) + others * np.log1p(-p_other))
         found = np.maximum(1 - clean, 1e-9)
         # d(-log likelihood)/dz is p for clean documents and -p * clean / found for toxic ones.
-        slope = p * np.where(y == 1, -clean / found, 1.0)[doc] / len(y)
-        g, g_bias = np.bincount(word, slope[sentence], len(names)), slope.sum()
+        by_doc = np.where(y == 1, -clean / found, 1.0) / len(y)
+        slope = p * by_doc[doc]
+        g, g_bias = np.bincount(part, slope[sentence], len(names)), slope.sum() + p_other * (others @ by_doc)
         side = np.where(w != 0, np.sign(w), -np.sign(g))
         g = np.where((w != 0) | (np.abs(g) > cost), g + cost * side, 0.0)
         first, second = 0.9 * first + 0.1 * g, 0.99 * second + 0.01 * g * g
@@ -126,15 +154,15 @@ def fit(texts: list[bytes], toxic: list[int], *, min_documents: int = 5, steps:
     return SentenceModel({names[i]: float(w[i]) for i in np.flatnonzero(np.abs(w) > 0.05)}, float(bias))
 
 
-def train(docs: DataFrame, labels: DataFrame, *, max_documents: int = 12_000, max_chars: int = 20_000) -> SentenceModel:
-    """Fit the sentence model on at most ``max_documents`` labelled documents of at most ``max_chars`` characters.
+def train(docs: DataFrame, labels: DataFrame, *, max_documents: int = 8_000, max_chars: int = 20_000) -> SentenceModel:
+    """Fit the sentence model on about ``max_documents`` labelled documents of at most ``max_chars`` characters.
 
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0); rows with another or no
     value are left out. The bounds keep the sample small enough for one machine.
     """
     marks = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    marked = docs.select("doc_id", "text").join(marks, "doc_id")
-    rows = sample_rows(marked, max_documents, max_chars).select(F.col("text").cast("binary").alias("text"), "toxic").collect()
+    marked = docs.select("doc_id", "text").join(thinned(marks, max_documents), "doc_id")
+    rows = distinct_texts(marked, max_chars).select(F.col("text").cast("binary").alias("text"), "toxic").collect()
     return fit([bytes(r.text) for r in rows], [r.toxic for r in rows])
 
 
