@@ -128,7 +128,7 @@ def mix(
     rows = staged(docs.withColumn(name, own), "mix")
     narrow = rows.select("source", f"{name}.*")
     targets = staged(source_targets(narrow, weights, max_repeats), "targets")
-    buckets = max(1, narrow.count() // _BUCKET_ROWS)
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), narrow.count() // _BUCKET_ROWS)
 
     # Where each document starts among the words of its source: hash buckets keep a large source out of one task.
     known = narrow.join(F.broadcast(targets), narrow.source.eqNullSafe(targets.source)).select(
