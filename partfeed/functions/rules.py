@@ -183,10 +183,12 @@ def part_type_label(part_type: ColumnOrName, certification: ColumnOrName) -> Col
 def price_band(price: ColumnOrName) -> Column:
     """'<100', '<200' or '>200' for a decimal price (bounds inclusive); NULL otherwise."""
     v = decimal_number(price)
+    exact = F.when(v.isNotNull(), F.trim(_c(price)).try_cast("decimal(38,18)"))
     out = F
     for bound, label in PRICE_BANDS:
-        out = out.when(v <= F.lit(bound), F.lit(label))
-    return out.when(v > F.lit(PRICE_BANDS[-1][0]), F.lit(PRICE_BAND_ABOVE))
+        # A double can't tell a price just above a bound from the bound; it serves for those too large to be exact.
+        out = out.when(F.coalesce(exact <= F.lit(bound).cast("decimal(38,18)"), v <= F.lit(bound)), F.lit(label))
+    return out.when(v.isNotNull(), F.lit(PRICE_BAND_ABOVE))
 
 
 def popular_label(label: ColumnOrName, popular: ColumnOrName) -> Column:

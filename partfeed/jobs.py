@@ -66,6 +66,20 @@ def load_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select(F.col("link_id").cast("bigint"), F.col("mpn").cast("string"), F.col("link").cast("string"))
 
 
+def load_product_pages(spark, data_dir):
+    """The pages of listed parts: those of the catalogue's parts, then those of the staged parts."""
+    own = read_table(spark, data_dir, "product_links")
+    return load_links(spark, data_dir).unionByName(
+        own.select(F.col("link_id").cast("bigint"), F.col("mpn").cast("string"), F.col("link").cast("string"))
+    )
+
+
+def load_popularity(spark, data_dir):
+    """Popularity flags by part number, from the catalogue and from the best-seller list."""
+    sellers = read_table(spark, data_dir, "best_sellers").select(F.col("mpn").alias("PartNumber"), "popular")
+    return load_catalogue(spark, data_dir).select("PartNumber", "popular").unionByName(sellers)
+
+
 def _listable(spark, data_dir):
     return catalog.listable(load_catalogue(spark, data_dir).select(*CATALOGUE_COLUMNS))
 
@@ -404,7 +418,7 @@ def vehicle_title_listings(spark, data_dir):
 def expand_variants(spark, data_dir):
     """Static and vehicle listing of every cleaned, identified staged item."""
     items = publish.with_listing_ids(publish.dedupe_listings(load_staged(spark, data_dir)))
-    return variants.expand_variants(items, load_links(spark, data_dir))
+    return variants.expand_variants(items, load_product_pages(spark, data_dir), SITE_BASE_URL)
 
 
 def variant_feed(spark, data_dir):
@@ -412,5 +426,5 @@ def variant_feed(spark, data_dir):
     mobile and product-page links, campaign labels (popularity, price band)
     and serials."""
     return variant_feed_plan(
-        load_staged(spark, data_dir), load_links(spark, data_dir), load_catalogue(spark, data_dir), SITE_BASE_URL
+        load_staged(spark, data_dir), load_product_pages(spark, data_dir), load_popularity(spark, data_dir), SITE_BASE_URL
     )

@@ -3,12 +3,14 @@ static / vehicle-specific pair of listings each item is advertised with."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from partfeed.functions import rules
+from partfeed.functions.text import path_segment
 from partfeed.operators.sizing import checked_broadcast
 from partfeed.operators.titles import static_title, vehicle_title
 from partfeed.schema import STAGED_COLUMNS, YEAR_GROUP_COLUMNS
@@ -16,6 +18,7 @@ from partfeed.schema import STAGED_COLUMNS, YEAR_GROUP_COLUMNS
 # Rows one task numbers at most within one group and bucket. Groups larger
 # than this are split into buckets numbered in parallel.
 ROWS_PER_BUCKET = 1_000_000
+_YEAR_DIGITS = 37
 
 
 def collect_years(staged: DataFrame, keys: Sequence[str] = YEAR_GROUP_COLUMNS) -> DataFrame:
@@ -35,17 +38,25 @@ def year_ranges(staged: DataFrame, keys: Sequence[str] = YEAR_GROUP_COLUMNS) ->
     Gaps and islands: distinct (group, year) rows are numbered in year order
     within the group; year minus number is constant along a run. The numbering
     window sees only distinct years, so no group is larger than its year span.
-    Years are read as integers of up to 38 digits.
+    Years of any number of digits are kept; of more than 37, the digits before
+    the last 37 have to be equal within a run.
     """
-    y = F.col("Year")
-    valid = staged.where(y.rlike("^ *[0-9]+ *\\z")).select(*keys, F.trim(y).try_cast("decimal(38,0)").alias("_y"))
-    years = valid.where(F.col("_y").isNotNull()).distinct()
-    w = Window.partitionBy(*keys).orderBy("_y")
+    digits = F.regexp_replace(F.trim("Year"), "^0+(?=[0-9])", "")
+    tail = F.right(digits, F.lit(_YEAR_DIGITS))
+    years = (
+        staged.where(F.col("Year").rlike("^ *[0-9]+ *\\z"))
+        .select(*keys, F.left(digits, F.length(digits) - F.length(tail)).alias("_head"), tail.cast("decimal(38,0)").alias("_y"))
+        .distinct()
+    )
+    w = Window.partitionBy(*keys, "_head").orderBy("_y")
     runs = years.withColumn("_run", F.col("_y") - F.row_number().over(w))
-    spans = runs.groupBy(*keys, "_run").agg(F.min("_y").alias("_lo"), F.max("_y").alias("_hi"))
-    label = F.when(
-        F.col("_lo") == F.col("_hi"), F.col("_lo").cast("string")
-    ).otherwise(F.concat(F.col("_lo").cast("string"), F.lit("-"), F.col("_hi").cast("string")))
+    spans = runs.groupBy(*keys, "_head", "_run").agg(F.min("_y").alias("_lo"), F.max("_y").alias("_hi"))
+
+    def year(last):
+        text = F.col(last).cast("string")
+        return F.when(F.col("_head") == "", text).otherwise(F.concat("_head", F.lpad(text, _YEAR_DIGITS, "0")))
+
+    label = F.when(F.col("_lo") == F.col("_hi"), year("_lo")).otherwise(F.concat(year("_lo"), F.lit("-"), year("_hi")))
     return spans.select(*keys, label.alias("year_range"))
 
 
@@ -124,80 +135,52 @@ def vehicle_title_listings(staged: DataFrame) -> DataFrame:
     return pairs.where(rules.starts_with_integer("title"))
 
 
-def _link_fields(links: DataFrame) -> DataFrame:
-    """Static and vehicle links per part: the vehicle part of a link is its
-    last three fields when the link has them (scheme, host, three category
-    fields, then year/make/model)."""
-    parts = F.split(F.regexp_replace(F.col("link"), "/+$", ""), "/")
-    n = F.size(parts)
-    return links.where(F.col("link").isNotNull()).select(
-        "link_id",
-        "mpn",
-        "link",
-        F.when(n >= 9, F.element_at(parts, n - 2)).alias("_year"),
-        F.when(n >= 9, F.element_at(parts, n - 1)).alias("_make"),
-        F.when(n >= 9, F.element_at(parts, n)).alias("_model"),
-    )
+def _link_fields(links: DataFrame, base_url: str) -> DataFrame:
+    """The site's own product pages: (mpn, link, vehicle), ``vehicle`` NULL for static pages.
 
-
-def _link_slug(c):
-    """How makes and models are written in links: lower case, spaces and
-    slashes as '_'."""
-    return F.lower(F.translate(F.col(c), " /", "__"))
+    A page lies three segments below the site (category, type, part), or six
+    with year, make and model. Query strings and closing slashes are cut off;
+    links of other sites and fragments without a scheme don't count.
+    """
+    host = re.sub("^https?://(www[.])?|/+$", "", base_url)
+    parts = F.split(F.regexp_extract("link", f"(?i)^https?://(?:www[.])?{re.escape(host)}/([^?#]*[^?#/])", 1), "/")
+    pages = links.withColumns({"_parts": parts, "link": F.regexp_replace("link", "/*([?#].*)?$", "")})
+    vehicle = F.when(F.size("_parts") == 6, F.lower(F.array_join(F.slice("_parts", 4, 3), "/")))
+    return pages.where(F.size("_parts").isin(3, 6)).select("link_id", "mpn", "link", vehicle.alias("_vehicle"))
 
 
-def expand_variants(items: DataFrame, links: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def expand_variants(items: DataFrame, links: DataFrame, base_url: str, carry: Sequence[str] = ()) -> DataFrame:
     """Two listings per item: a static one and a vehicle-specific one.
 
-    ``items`` are staged rows with an ``id``. The static listing uses the
-    brand title and the part's static link (the lowest link id among its
-    links without a vehicle); the vehicle listing uses the year-make-model
-    title and the link of the same part and vehicle, when the link list has
-    one. Both carry the part type campaign label, and the item columns named
-    in ``carry``.
+    ``items`` are staged rows with an ``id``. The static listing has the brand
+    title and the part's static page; the vehicle listing has the
+    year-make-model title and the page of the same part and vehicle. Of
+    several pages in ``links`` the lowest ``link_id`` counts. Where the list
+    has no page, the link follows the site's path rule: category, part type
+    and part number below ``base_url``, then year, make and model. Both
+    listings carry the part type campaign label, and the item columns named in
+    ``carry``.
     """
-    fields = _link_fields(links)
-    static_links = (
-        fields.where(F.col("_year").isNull())
-        .groupBy("mpn")
-        .agg(F.min_by("link", "link_id").alias("_static_link"))
-    )
+    pages = _link_fields(links, base_url)
+    static_links = pages.where("_vehicle IS NULL").groupBy("mpn").agg(F.min_by("link", "link_id").alias("_static_link"))
     # One row per part: broadcast it when measured small, so items of a part
     # listed for thousands of vehicles are not funnelled into one join task.
     static_links, _ = checked_broadcast(static_links)
     vehicle_links = (
-        fields.where(F.col("_year").isNotNull())
-        .groupBy("mpn", "_year", "_make", "_model")
-        .agg(F.min_by("link", "link_id").alias("_vehicle_link"))
-    )
-    keyed = items.select(
-        "*",
-        F.col("Year").alias("_year"),
-        _link_slug("Make").alias("_make"),
-        _link_slug("Model").alias("_model"),
+        pages.where("_vehicle IS NOT NULL").groupBy("mpn", "_vehicle").agg(F.min_by("link", "link_id").alias("_vehicle_link"))
     )
-    joined = keyed.join(static_links, "mpn", "left").join(
-        vehicle_links, ["mpn", "_year", "_make", "_model"], "left"
+    vehicle = F.concat_ws("/", *[F.nullif(path_segment(c), F.lit("")) for c in ("Year", "Make", "Model")])
+    joined = (
+        items.withColumn("_vehicle", vehicle).join(static_links, "mpn", "left").join(vehicle_links, ["mpn", "_vehicle"], "left")
     )
+    own_path = [F.coalesce(F.nullif(path_segment(c), F.lit("")), F.lit("parts")) for c in ("CategoryName", "ProType")]
+    built = F.concat(F.lit(base_url.rstrip("/") + "/"), F.concat_ws("/", *own_path, path_segment("mpn")))
+    static_link = F.coalesce("_static_link", built)
+    vehicle_link = F.coalesce("_vehicle_link", F.concat_ws("/", static_link, F.nullif(F.col("_vehicle"), F.lit(""))))
     label = rules.part_type_label("ProType", "certification")
-    return joined.select(
-        "id",
-        "mpn",
-        *carry,
-        F.inline(
-            F.array(
-                F.struct(
-                    F.lit("static").alias("variant"),
-                    static_title().alias("title"),
-                    F.col("_static_link").alias("link"),
-                    label.alias("label"),
-                ),
-                F.struct(
-                    F.lit("vehicle").alias("variant"),
-                    vehicle_title().alias("title"),
-                    F.col("_vehicle_link").alias("link"),
-                    label.alias("label"),
-                ),
-            )
-        ),
-    )
+
+    def listing(variant, title, link):
+        return F.struct(F.lit(variant).alias("variant"), title.alias("title"), link.alias("link"), label.alias("label"))
+
+    both = F.array(listing("static", static_title(), static_link), listing("vehicle", vehicle_title(), vehicle_link))
+    return joined.select("id", "mpn", *carry, F.inline(both))

@@ -29,13 +29,13 @@ def variant_feed(staged: DataFrame, links: DataFrame, catalogue: DataFrame, base
 
     ``pdp_link`` is the product page of the listing's link: the static page
     for the static listing, the vehicle page (under ``base_url``) for the
-    vehicle listing.
+    vehicle listing. Items without an item group have no serial.
     """
-    items = with_listing_ids(dedupe_listings(staged)).where(F.col("item_group_id").isNotNull())
-    numbered = number_within_groups(items, "item_group_id", ["id"])
+    items = with_listing_ids(dedupe_listings(staged))
+    numbered = number_within_groups(items.where("item_group_id IS NOT NULL"), "item_group_id", ["id"])
     numbered = numbered.withColumn(
         "serial_id", F.concat(F.col("item_group_id"), F.lit("_"), F.format_string("%02d", F.col("_k")))
-    )
+    ).unionByName(items.where("item_group_id IS NULL"), allowMissingColumns=True)
     popular = (
         catalogue.where(F.col("popular") == F.lit(rules.POPULAR_FLAG))
         .select(F.col("PartNumber").alias("mpn"), F.lit(rules.POPULAR_FLAG).alias("_popular"))
@@ -44,7 +44,7 @@ def variant_feed(staged: DataFrame, links: DataFrame, catalogue: DataFrame, base
     popular, _ = checked_broadcast(popular)
     enriched = numbered.join(popular, "mpn", "left").withColumn("custom_label_1", rules.price_band("price"))
     listings = expand_variants(
-        enriched, links, carry=("serial_id", "_popular", "custom_label_1", "price", "availability")
+        enriched, links, base_url, carry=("serial_id", "_popular", "custom_label_1", "price", "availability")
     )
     pdp = F.when(F.col("variant") == F.lit("static"), static_pdp("link")).otherwise(vehicle_pdp(base_url, "link"))
     return listings.select(

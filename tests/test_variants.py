@@ -1,3 +1,4 @@
+import re
 """Variant listings checked against brute-force Python over small tables."""
 
 from collections import Counter, defaultdict
@@ -40,32 +41,49 @@ def _slug(v):
     return None if v is None else v.replace(" ", "_").replace("/", "_").lower()
 
 
+def _segment(v):
+    v = v.replace(",", "")
+    for c in "/ -":
+        v = v.replace(c, "_")
+    return v.replace("___", "_").replace("__", "_").lower()
+
+
+def _page(link):
+    """Path segments of one of the site's own pages, and the link without its query string."""
+    m = re.match(r"(?i)(https?://(?:www\.)?partsyard\.example/([^?#]*[^?#/]))/*([?#].*)?$", link or "")
+    parts = m[2].split("/") if m else []
+    return (parts, m[1]) if len(parts) in (3, 6) else None
+
+
 def test_expand_variants_against_brute_force(spark, data_root):
     folder = f"{data_root}/sf0.01"
     items = [r.asDict() for r in publish.with_listing_ids(publish.dedupe_listings(jobs.load_staged(spark, folder))).collect()]
-    links = [r.asDict() for r in jobs.load_links(spark, folder).collect()]
     static, vehicle = {}, {}
-    for ln in sorted((x for x in links if x["link"] is not None), key=lambda x: x["link_id"]):
-        f = _fields(ln["link"])
-        if f is None:
-            static.setdefault(ln["mpn"], ln["link"])
-        else:
-            vehicle.setdefault((ln["mpn"],) + f, ln["link"])
-    expected = Counter()
+    for ln in sorted(jobs.load_product_pages(spark, folder).collect(), key=lambda x: x.link_id):
+        if page := _page(ln.link):
+            parts, link = page
+            if len(parts) == 3:
+                static.setdefault(ln.mpn, link)
+            else:
+                vehicle.setdefault((ln.mpn, "/".join(parts[3:]).lower()), link)
+    expected, found = Counter(), Counter()
     for it in items:
-        expected[(it["id"], "static", _static_title(it), static.get(it["mpn"]))] += 1
-        key = (it["mpn"], it["Year"], _slug(it["Make"]), _slug(it["Model"]))
-        expected[(it["id"], "vehicle", _vehicle_title(it), vehicle.get(key))] += 1
+        own = [_segment(it[c] or "") or "parts" for c in ("CategoryName", "ProType")]
+        built = None if it["mpn"] is None else "/".join([jobs.SITE_BASE_URL, *own, _segment(it["mpn"])])
+        page = static.get(it["mpn"], built)
+        car = "/".join(_segment(it[c]) for c in ("Year", "Make", "Model") if it[c])
+        expected[(it["id"], "static", _static_title(it), page)] += 1
+        expected[(it["id"], "vehicle", _vehicle_title(it), vehicle.get((it["mpn"], car), "/".join(x for x in (page, car) if x)))] += 1
+        found.update(static=it["mpn"] in static, vehicle=(it["mpn"], car) in vehicle)
     got = Counter((r.id, r.variant, r.title, r.link) for r in jobs.expand_variants(spark, folder).collect())
     assert got == expected
-    assert sum(1 for k in expected if k[1] == "vehicle" and k[3] is not None) > 0
-    assert sum(1 for k in expected if k[1] == "static" and k[3] is not None) > 0
+    assert min(found["static"], found["vehicle"]) > len(items) / 3
 
 
 def test_variant_feed_labels_and_serials(spark, data_root):
     folder = f"{data_root}/sf0.001"
     rows = jobs.variant_feed(spark, folder).collect()
-    popular = {r.PartNumber for r in jobs.load_catalogue(spark, folder).collect() if r.popular == "popular"}
+    popular = {r.PartNumber for r in jobs.load_popularity(spark, folder).collect() if r.popular == "popular"}
     per_id = defaultdict(list)
     for r in rows:
         per_id[r.id].append(r)
@@ -105,6 +123,28 @@ def test_variant_feed_marks_best_sellers_popular(spark):
         ("P1", "vehicle", "P1_01", "https://www.shop.example/body/hood/p1/2010/mont_vale/kite_s_t",
          "https://m.shop.example/body/hood/p1/2010/mont_vale/kite_s_t",
          "https://www.shop.example/pdp/body/hood/p1?year=2010&make=mont_vale&model=kite_s_t", "popular", "<200"),
-        ("P2", "static", "P2_01", None, None, None, "Hood", None),
-        ("P2", "vehicle", "P2_01", None, None, None, "Hood", None),
+        ("P2", "static", "P2_01", "https://www.shop.example/parts/hood/p2", "https://m.shop.example/parts/hood/p2",
+         "https://www.shop.example/pdp/parts/hood/p2", "Hood", None),
+        ("P2", "vehicle", "P2_01", "https://www.shop.example/parts/hood/p2/2011/arvela/kite",
+         "https://m.shop.example/parts/hood/p2/2011/arvela/kite",
+         "https://www.shop.example/pdp/parts/hood/p2?year=2011&make=arvela&model=kite", "Hood", None),
     ]
+
+
+def test_variant_feed_keeps_items_without_a_group(spark):
+    from partfeed.plans.variant_feed import variant_feed
+    from tests.helpers import catalogue, staged
+
+    items = staged(spark, [{"mpn": "P1", "ProType": "Hood", "brand": "Acme", "Year": "2010", "Make": "Arvela", "Model": "Kite"}])
+    links = spark.createDataFrame([], "link_id bigint, mpn string, link string")
+    rows = variant_feed(items, links, catalogue(spark, [{"PartNumber": "P2"}]), "https://www.shop.example").collect()
+    assert sorted((r.variant, r.serial_id) for r in rows) == [("static", None), ("vehicle", None)]
+
+
+def test_year_ranges_keep_years_of_many_digits(spark):
+    from partfeed.operators.variants import year_ranges
+    from tests.helpers import staged
+
+    long = "1" * 39
+    rows = year_ranges(staged(spark, [{"mpn": "P1", "Year": y} for y in (long + "2", long + "3", "2001", " 02002")])).collect()
+    assert sorted(r.year_range for r in rows) == [f"{long}2-{long}3", "2001-2002"]
