@@ -64,7 +64,7 @@ def _subset_hashes(ranked: Column) -> Column:
     return F.aggregate(ranked, start, add, lambda found: found["hashes"])
 
 
-def fingerprints(texts: DataFrame, terms: DataFrame, keys: list[str]) -> DataFrame:
+def fingerprints(texts: DataFrame, terms: DataFrame, keys: list[str], facts: Column | None = None) -> DataFrame:
     """A fingerprint of each text: one number for each lexicon subset that it has terms of.
 
     ``texts`` has ``text`` and the columns ``keys``, ``terms`` comes from
@@ -74,22 +74,24 @@ def fingerprints(texts: DataFrame, terms: DataFrame, keys: list[str]) -> DataFra
     sorted and hashed together. So long texts are told by few terms as well,
     and an edit changes only the subsets whose terms it touches.
 
-    Returns ``keys`` and ``fingerprint``. Equal texts have equal fingerprints.
+    Returns ``keys``, ``fingerprint`` and ``facts``, a column that is carried along. Equal texts have equal fingerprints.
     A text without any term of the lexicon has one number, the hash of the
     whole text; a null text counts as empty. Rows with equal keys and texts
     give one row.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     everywhere = F.lit(0).cast("long")  # every text has this term, so none is lost in the join
-    used = texts.select(*keys, F.xxhash64(text).alias("_whole"), F.explode(F.array_append(_terms(text), everywhere)).alias("term"))
+    facts = F.lit(None).cast("string") if facts is None else facts
+    used = texts.select(*keys, F.xxhash64(text).alias("_whole"), facts.alias("facts"), F.explode(F.array_append(_terms(text), everywhere)).alias("term"))
+    used = used.withColumn("facts", F.when(F.col("term") == 0, F.col("facts")))  # one copy per text, not one per term
     known = terms.select("term").union(terms.sparkSession.range(1).select(everywhere)).distinct()
     if terms.count() <= _BROADCAST_TERMS:
         known = F.broadcast(known)
     rank = F.when(F.col("term") != 0, F.shiftrightunsigned("term", 33).cast("int"))
-    ranks = used.join(known, "term").groupBy(*keys, "_whole").agg(F.collect_set(rank).alias("ranks"))
+    ranks = used.join(known, "term").groupBy(*keys, "_whole").agg(F.collect_set(rank).alias("ranks"), F.first("facts", True).alias("facts"))
     hashes = _subset_hashes(F.transform(F.sort_array("ranks"), lambda r: r.cast("long")))
     whole = F.array(F.col("_whole").bitwiseAND(F.lit(65535)) + (64 << 16))
-    return ranks.select(*keys, F.when(F.size("ranks") > 0, hashes).otherwise(whole).alias("fingerprint"))
+    return ranks.select(*keys, F.when(F.size("ranks") > 0, hashes).otherwise(whole).alias("fingerprint"), "facts")
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -73,7 +73,7 @@ def _without_repeats(text: str, known: dict[int, tuple[bytes, bool]], min_words:
 
     def close():
         nonlocal removed
-        if sum(n for _, _, n, _ in run) >= min_words:
+        if sum(n for _, _, n, extra in run if extra) >= min_words:
             for a, b, n, extra in run:
                 if extra:
                     gone.append((a, b))
@@ -106,8 +106,8 @@ def dedup_lines(docs: DataFrame, *, min_words: int = MIN_WORDS) -> DataFrame:
     Texts are cut into chunks of lines (:func:`chunks`). Chunks that occur more
     than once are found by hash; their kept copy is then brought to each
     document that has them and compared byte for byte. Chunks are removed
-    where adjoining repeated ones add up to ``min_words``, so common short
-    lines stay.
+    where adjoining ones that another document keeps add up to ``min_words``,
+    so common short lines stay.
 
     Null texts stay null, texts without repeats and rows without a ``doc_id``
     stay as they are. Rows that share a ``doc_id`` count as one document.

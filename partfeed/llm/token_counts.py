@@ -20,6 +20,8 @@ _PIECES = re.compile(
     rf" ?[{_LATIN}]+|'(?:[stmd]|re|ve|ll)| ?[0-9]+| ?[^\t-\r 0-9{_LATIN}]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
 )
 _OTHER = re.compile(rf"[^\x00-\x7f{_LATIN}]")
+# Unicode white space, as tokenizers see it; str.isspace() has four control characters more.
+_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 _GAP = re.compile(r"\s\s\S|\s\s\Z")
 _MOST_KEPT = 400_000
 
@@ -106,7 +108,7 @@ class PrefixCounter:
         """A prefix that ends inside white space has that space as one piece, other than the full text."""
         out, at = np.frombuffer(steps, np.int8).copy(), 0
         for before, piece in zip(["", *pieces], pieces):
-            if before.isspace() and piece[0].isspace():
+            if _SPACE.match(piece) and _SPACE.fullmatch(before):
                 joined = sum_steps(self._of(before + piece[0]))
                 change = joined - sum_steps(self._of(before)) - int(out[at])
                 out[at] += change

@@ -72,8 +72,8 @@ class SentenceModel:
         plain, known = text.translate(_PLAIN), []
         weight, bias, start, others, log_clean = self._words.__getitem__, self.bias, 0, 0, 0.0
         for sentence in _SENTENCE.split(plain):
-            if sentence:
-                z = sum(map(weight, sentence.split()))
+            if words := sentence.split():
+                z = sum(map(weight, words))
                 if z:
                     start = plain.index(sentence, start)
                     p = 1 / (1 + math.exp(-max(-30.0, min(30.0, z + bias))))
