@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -142,15 +142,24 @@ def dedup_lines(docs: DataFrame, *, min_words: int = MIN_WORDS) -> DataFrame:
         .agg(F.collect_list(F.struct("hash", "chunk", (F.col("first") == F.col("doc_id")).alias("own"))).alias("known"))
     )
 
-    @F.pandas_udf("string")
-    def shorten(text: pd.Series, known: pd.Series) -> pd.Series:
-        return text.combine(known, lambda t, k: t if t is None or k is None else _without_repeats(t, {x["hash"]: (x["chunk"], x["own"]) for x in k}, min_words)[0])
+    @F.arrow_udf("string")
+    def shorten(texts: pa.Array, known: pa.Array) -> pa.Array:
+        """Only one row at a time becomes Python objects; a batch may hold long texts and many chunks."""
+
+        def short(text, chunks):
+            if not text.is_valid or not chunks.is_valid:
+                return None
+            kept = {x["hash"].as_py(): (x["chunk"].as_py(), x["own"].as_py()) for x in chunks}
+            return _without_repeats(text.as_py(), kept, min_words)[0]
+
+        return pa.array(map(short, texts, known), pa.string())
 
     name = "known"
     while name in docs.columns:
         name += "_"
     joined = docs.join(known.withColumnRenamed("known", name), "doc_id", "left")
-    text = F.when(F.col(name).isNull(), F.col("text")).otherwise(shorten("text", name))
+    affected = F.when(F.col(name).isNotNull(), F.col("text"))  # other texts don't pass through Python
+    text = F.coalesce(shorten(affected, F.col(name)), F.col("text"))
     out = joined.withColumn("text", text)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col(name).isNull(), F.col("n_chars")).otherwise(F.length("text")))
