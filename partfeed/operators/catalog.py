@@ -30,6 +30,11 @@ def listable(df: DataFrame, excluded_types: Sequence[str] = EXCLUDED_PART_TYPES)
     return df.where(F.col("ImageURL").isNotNull() & pt.isNotNull() & ~pt.isin(*excluded_types))
 
 
+def wheels(df: DataFrame) -> DataFrame:
+    """Bare wheels with an image: the listings that the main feed leaves out."""
+    return df.where(F.col("ImageURL").isNotNull() & F.col("ProductType").isin(*EXCLUDED_PART_TYPES))
+
+
 def listable_parts(catalogue: DataFrame) -> DataFrame:
     """Distinct catalogue listings that can be advertised."""
     return distinct_catalogue(listable(catalogue))

@@ -6,115 +6,118 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partfeed.functions import rules
-from partfeed.functions.text import path_segment
+from partfeed.functions.text import path_segment, row_fingerprint
 from partfeed.operators.sizing import checked_broadcast
 from partfeed.operators.titles import static_title, vehicle_title
 from partfeed.schema import STAGED_COLUMNS, YEAR_GROUP_COLUMNS
 
-# Rows one task numbers at most within one group and bucket. Groups larger
-# than this are split into buckets numbered in parallel.
-ROWS_PER_BUCKET = 1_000_000
+# Groups of more rows than this are numbered by several tasks.
+ROWS_PER_TASK = 1_000_000
+# Leading hex digits of a fingerprint that tell the parts of such a group apart: 4,096 parts.
+_PART_DIGITS = 3
 _YEAR_DIGITS = 37
 
 
-def collect_years(staged: DataFrame, keys: Sequence[str] = YEAR_GROUP_COLUMNS) -> DataFrame:
-    """One row per listing group with its distinct years, sorted as text.
+def _listing_years(staged: DataFrame, keys: Sequence[str], year: Column) -> DataFrame:
+    """One row per listing group: its columns as ``_listing`` and its distinct years, sorted.
 
-    ``collect_set`` de-duplicates on the map side, so a group repeated across
-    many rows ships at most its distinct years from each task.
+    Groups are told apart by one fingerprint, so the wide columns are neither
+    compared nor sorted by. They travel as a value beside it, once for each
+    group and task, and not again afterwards. NULL years are left out.
     """
-    return staged.groupBy(*keys).agg(
-        F.array_join(F.array_sort(F.collect_set("Year")), ",").alias("years")
+    rows = staged.select(row_fingerprint(*keys).alias("_group"), F.struct(*keys).alias("_listing"), year.alias("_year"))
+    return rows.groupBy("_group").agg(
+        F.any_value("_listing").alias("_listing"), F.array_sort(F.collect_set("_year")).alias("_years")
     )
 
 
+def collect_years(staged: DataFrame, keys: Sequence[str] = YEAR_GROUP_COLUMNS) -> DataFrame:
+    """One row per listing group with its distinct years, sorted as text."""
+    return _listing_years(staged, keys, F.col("Year")).select("_listing.*", F.array_join("_years", ",").alias("years"))
+
+
 def year_ranges(staged: DataFrame, keys: Sequence[str] = YEAR_GROUP_COLUMNS) -> DataFrame:
     """Runs of consecutive valid years per listing group ('2001-2003', '2005').
 
-    Gaps and islands: distinct (group, year) rows are numbered in year order
-    within the group; year minus number is constant along a run. The numbering
-    window sees only distinct years, so no group is larger than its year span.
-    Years of any number of digits are kept; of more than 37, the digits before
-    the last 37 have to be equal within a run.
+    A run starts at each year that doesn't follow the one before it, and ends
+    at each that the next one doesn't follow. Years of any number of digits
+    are kept; of more than 37, the digits before the last 37 have to be equal
+    within a run.
     """
     digits = F.regexp_replace(F.trim("Year"), "^0+(?=[0-9])", "")
     tail = F.right(digits, F.lit(_YEAR_DIGITS))
-    years = (
-        staged.where(F.col("Year").rlike("^ *[0-9]+ *\\z"))
-        .select(*keys, F.left(digits, F.length(digits) - F.length(tail)).alias("_head"), tail.cast("decimal(38,0)").alias("_y"))
-        .distinct()
+    head = F.left(digits, F.length(digits) - F.length(tail))
+    year = F.when(
+        F.col("Year").rlike("^ *[0-9]+ *\\z"), F.struct(head.alias("head"), tail.cast("decimal(38,0)").alias("tail"))
     )
-    w = Window.partitionBy(*keys, "_head").orderBy("_y")
-    runs = years.withColumn("_run", F.col("_y") - F.row_number().over(w))
-    spans = runs.groupBy(*keys, "_head", "_run").agg(F.min("_y").alias("_lo"), F.max("_y").alias("_hi"))
 
-    def year(last):
-        text = F.col(last).cast("string")
-        return F.when(F.col("_head") == "", text).otherwise(F.concat("_head", F.lpad(text, _YEAR_DIGITS, "0")))
+    def follows(one, other):
+        return F.coalesce((one["head"] == other["head"]) & (one["tail"] + 1 == other["tail"]), F.lit(False))
 
-    label = F.when(F.col("_lo") == F.col("_hi"), year("_lo")).otherwise(F.concat(year("_lo"), F.lit("-"), year("_hi")))
-    return spans.select(*keys, label.alias("year_range"))
+    def text(y):
+        last = y["tail"].cast("string")
+        return F.when(y["head"] == "", last).otherwise(F.concat(y["head"], F.lpad(last, _YEAR_DIGITS, "0")))
+
+    years = F.col("_years")
+    runs = _listing_years(staged, keys, year).select(
+        "_listing",
+        F.explode(
+            F.arrays_zip(
+                F.filter(years, lambda y, i: ~follows(F.get(years, i - 1), y)).alias("first"),
+                F.filter(years, lambda y, i: ~follows(y, F.get(years, i + 1))).alias("last"),
+            )
+        ).alias("_run"),
+    )
+    first, last = text(F.col("_run.first")), text(F.col("_run.last"))
+    return runs.select("_listing.*", F.when(first == last, first).otherwise(F.concat_ws("-", first, last)).alias("year_range"))
 
 
 def number_within_groups(
-    df: DataFrame,
-    group: str,
-    order: Sequence[str],
-    out: str = "_k",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows: DataFrame, keys: DataFrame, group: str, key: str, out: str = "_k", rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
-    """Number each group's rows 1..n without gaps, splitting large groups.
-
-    A plain ``row_number`` over a group sorts the whole group in one task, so
-    one hot group would stall the job. Instead, groups larger than
-    ``rows_per_bucket`` are cut into ``ceil(n / rows_per_bucket)`` buckets by
-    a row hash; buckets are numbered in parallel, and each bucket's offset is
-    the running total of the bucket sizes before it (a window over a few rows
-    per group). Only the hot groups are joined to the rows, and there are at
-    most ``rows / rows_per_bucket`` of them, so that table is broadcast after
-    its size check; other groups stay in bucket 0 without any join.
+    """Number each group's rows 1..n without gaps, in the order of their fingerprints.
+
+    ``rows`` has a different hex fingerprint in ``key`` for each row; ``keys``
+    holds the same (group, fingerprint) pairs as narrow rows, repeats allowed.
+    Sorting a whole group in one task would let one hot group stall the job.
+    So groups of more than ``rows_per_task`` rows are split by the first
+    digits of the fingerprint, each part is numbered by itself, and the rows
+    of the parts before it, counted on the narrow pairs, are added. A row's
+    number is its place in the group however the group was split. Only the
+    counts of hot groups are joined to the wide rows; they are broadcast after
+    a size check. Rows with a NULL group are numbered like those of a group.
     """
-    h = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-    sized = df.withColumn("_h", h)
-    counts = sized.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.where(F.col("_n") > F.lit(rows_per_bucket)).select(
-        F.col(group).alias("_g"), F.ceil(F.col("_n") / F.lit(rows_per_bucket)).cast("long").alias("_nb")
+    whole = Window.partitionBy("_g")
+    parts = keys.groupBy(F.col(group).alias("_g"), F.left(key, F.lit(_PART_DIGITS)).alias("_part")).agg(
+        F.count_distinct(key).alias("_n")
     )
-    hot, _ = checked_broadcast(hot)
-    bucketed = (
-        sized.join(hot, sized[group] == hot["_g"], "left")
-        .drop("_g")
-        .withColumn("_b", F.pmod(F.col("_h"), F.coalesce(F.col("_nb"), F.lit(1))))
-    )
-    local = bucketed.withColumn(
-        "_local",
-        F.row_number().over(Window.partitionBy(group, "_b").orderBy("_h", *order)),
-    )
-    sizes = bucketed.groupBy(group, "_b").agg(F.count(F.lit(1)).alias("_bn"))
-    offsets = sizes.select(
-        F.col(group).alias("_g"),
-        F.col("_b").alias("_ob"),
-        F.coalesce(
-            F.sum("_bn").over(Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_off"),
-    )
-    numbered = local.join(offsets, (local[group] == offsets["_g"]) & (local["_b"] == offsets["_ob"]))
-    return numbered.withColumn(out, F.col("_off") + F.col("_local")).drop(
-        "_h", "_nb", "_b", "_local", "_off", "_g", "_ob"
+    hot = parts.select(
+        "_g", "_part", F.sum("_n").over(whole).alias("_all"), (F.sum("_n").over(whole.orderBy("_part")) - F.col("_n")).alias("_before")
     )
+    hot, _ = checked_broadcast(hot.where(F.col("_all") > rows_per_task).drop("_all"))
+    same_part = F.left(rows[key], F.lit(_PART_DIGITS)) == hot["_part"]
+    split = rows.join(hot, rows[group].eqNullSafe(hot["_g"]) & same_part, "left")
+    place = F.row_number().over(Window.partitionBy(group, "_part").orderBy(key))
+    return split.withColumn(out, place + F.coalesce("_before", F.lit(0))).drop("_g", "_part", "_before")
 
 
-def number_group_items(staged: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def serial_id(group: str = "item_group_id", number: str = "_k") -> Column:
+    """'group_01'; NULL without a group."""
+    return F.concat(group, F.lit("_"), F.format_string("%02d", F.col(number)))
+
+
+def number_group_items(staged: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """serial_id 'group_01', 'group_02', ... over the distinct rows of each group."""
-    rows = staged.select(*STAGED_COLUMNS).where(F.col("item_group_id").isNotNull()).distinct()
-    numbered = number_within_groups(rows, "item_group_id", STAGED_COLUMNS, rows_per_bucket=rows_per_bucket)
-    serial = F.concat(F.col("item_group_id"), F.lit("_"), F.format_string("%02d", F.col("_k")))
-    return numbered.select(serial.alias("serial_id"), *STAGED_COLUMNS)
+    rows = staged.select(*STAGED_COLUMNS).where(F.col("item_group_id").isNotNull())
+    key = row_fingerprint(*STAGED_COLUMNS).alias("_row")
+    numbered = number_within_groups(
+        rows.distinct().select("*", key), rows.select("item_group_id", key), "item_group_id", "_row", rows_per_task=rows_per_task
+    )
+    return numbered.select(serial_id().alias("serial_id"), *STAGED_COLUMNS)
 
 
 def vehicle_title_listings(staged: DataFrame) -> DataFrame:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from partfeed.functions import rules
 from partfeed.operators.links import mobile_link, static_pdp, vehicle_pdp
-from partfeed.operators.publish import dedupe_listings, with_listing_ids
+from partfeed.operators.publish import clean_listings, dedupe_listings, with_listing_ids
 from partfeed.operators.sizing import checked_broadcast
-from partfeed.operators.variants import expand_variants, number_within_groups
+from partfeed.operators.variants import expand_variants, number_within_groups, serial_id
 
 VARIANT_FEED_COLUMNS = (
     "serial_id", "id", "variant", "mpn", "title", "link", "mobile_link", "pdp_link",
@@ -32,10 +32,8 @@ def variant_feed(staged: DataFrame, links: DataFrame, catalogue: DataFrame, base
     vehicle listing. Items without an item group have no serial.
     """
     items = with_listing_ids(dedupe_listings(staged))
-    numbered = number_within_groups(items.where("item_group_id IS NOT NULL"), "item_group_id", ["id"])
-    numbered = numbered.withColumn(
-        "serial_id", F.concat(F.col("item_group_id"), F.lit("_"), F.format_string("%02d", F.col("_k")))
-    ).unionByName(items.where("item_group_id IS NULL"), allowMissingColumns=True)
+    keys = with_listing_ids(clean_listings(staged)).select("item_group_id", "id")
+    numbered = number_within_groups(items, keys, "item_group_id", "id").withColumn("serial_id", serial_id())
     popular = (
         catalogue.where(F.col("popular") == F.lit(rules.POPULAR_FLAG))
         .select(F.col("PartNumber").alias("mpn"), F.lit(rules.POPULAR_FLAG).alias("_popular"))

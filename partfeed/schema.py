@@ -41,7 +41,6 @@ YEAR_GROUP_COLUMNS = (
 
 # Terms tried in order when assigning a shopping category to a staged row.
 STAGED_CATEGORY_TERMS = ("ProType", "SubCategoryName", "CategoryName")
-CATALOGUE_CATEGORY_TERMS = ("ProductType", "SubCategoryName", "CategoryName")
 DEFAULT_CATEGORY = "888"
 
 TABLE_NAMES = (

@@ -134,7 +134,7 @@ def test_group_numbering_has_no_gaps_when_groups_are_split(spark):
     rows = [{"item_group_id": "X", "mpn": "X", "Year": str(1900 + i)} for i in range(100)]
     rows += [{"item_group_id": "Y", "mpn": "Y", "Year": "2000"}, {"item_group_id": None, "mpn": "Z"}]
     df = staged(spark, rows + rows[:10])
-    out = variants.number_group_items(df, rows_per_bucket=7).collect()
+    out = variants.number_group_items(df, rows_per_task=7).collect()
     serials = sorted(r.serial_id for r in out)
     assert serials == sorted([f"X_{k:02d}" for k in range(1, 101)] + ["Y_01"])
     assert "X_100" in serials and "X_09" in serials
@@ -186,7 +186,7 @@ def test_year_ranges_read_long_digit_years_as_integers(spark):
 def test_group_numbering_splits_a_group_holding_a_third_of_rows(spark):
     hot = [{"item_group_id": "HOT", "mpn": "HOT", "Year": str(i)} for i in range(3000)]
     small = [{"item_group_id": f"G{i}", "mpn": f"G{i}", "Year": y} for i in range(3000) for y in ("1", "2")]
-    out = variants.number_group_items(staged(spark, hot + small), rows_per_bucket=50).collect()
+    out = variants.number_group_items(staged(spark, hot + small), rows_per_task=50).collect()
     by_group = {}
     for r in out:
         by_group.setdefault(r.item_group_id, []).append(r.serial_id)

@@ -1,6 +1,6 @@
-import re
 """Variant listings checked against brute-force Python over small tables."""
 
+import re
 from collections import Counter, defaultdict
 
 from partfeed import jobs
