@@ -18,6 +18,7 @@ from partfeed.functions import rules
 from partfeed.operators import attributes, audit, catalog, categories, fitment, labels, links
 from partfeed.operators import pricing, publish, titles, variants
 from partfeed.sources.taxonomy import parse_taxonomy as parse_category_lines
+from partfeed.plans import feeds
 from partfeed.plans.publish import publish_feed as publish_plan
 from partfeed.plans.stage import stage_feed as stage_plan
 from partfeed.plans.variant_feed import variant_feed as variant_feed_plan
@@ -201,12 +202,13 @@ def publish_feed(spark, data_dir):
     return _write_and_reread(spark, published, f"{out}/published", PUBLISHED_COLUMNS, "published feed")
 
 
-def _refresh(spark, data_dir):
-    out = run_dir(spark, "feed_refresh", data_dir)
-    staged = stage_plan(load_catalogue(spark, data_dir), load_prices(spark, data_dir))
-    staged = _write_and_reread(spark, staged, f"{out}/staged", STAGED_COLUMNS, "staged feed")
-    published = publish_plan(staged, load_categories(spark, data_dir))
-    published = _write_and_reread(spark, published, f"{out}/published", PUBLISHED_COLUMNS, "published feed")
+def _refresh(spark, data_dir, job="feed_refresh", prices=None, **stage_options):
+    out = run_dir(spark, job, data_dir)
+    prices = load_prices(spark, data_dir) if prices is None else prices
+    staged = stage_plan(load_catalogue(spark, data_dir), prices, **stage_options)
+    staged = _write_and_reread(spark, staged, f"{out}/staged", staged.columns, "staged feed")
+    published = publish_plan(staged, load_categories(spark, data_dir), more=staged.columns[len(STAGED_COLUMNS):])
+    published = _write_and_reread(spark, published, f"{out}/published", published.columns, "published feed")
     return staged, published
 
 
@@ -215,6 +217,31 @@ def feed_refresh(spark, data_dir):
     return _refresh(spark, data_dir)[1]
 
 
+def wheel_feed(spark, data_dir):
+    """Both stages for the wheels that the main feed leaves out, with vehicle-specific wheel titles."""
+    return _refresh(
+        spark, data_dir, "wheel_feed",
+        choose=catalog.wheels, listing_values=titles.wheel_build(), more=titles.wheel_title_columns(),
+    )[1]
+
+
+def year_range_feed(spark, data_dir):
+    """The published feed with one listing per run of model years; written and counted."""
+    published = publish_plan(load_staged(spark, data_dir), load_categories(spark, data_dir))
+    compact = feeds.year_range_feed(published)
+    out = run_dir(spark, "year_range_feed", data_dir)
+    return _write_and_reread(spark, compact, f"{out}/published", compact.columns, "year range feed")
+
+
+def feed_changes(spark, data_dir, earlier_prices=None, later_prices=None):
+    """Listings to add and to withdraw when the price file changes; each file is by default the current one."""
+    feeds_of = [
+        _refresh(spark, data_dir, f"feed_changes/{name}", prices)[1]
+        for name, prices in (("earlier", earlier_prices), ("later", later_prices))
+    ]
+    return feeds.feed_changes(*feeds_of)
+
+
 def stage_counts(spark, data_dir):
     """Row and distinct part counts after fitment, staging and publishing."""
     staged, published = _refresh(spark, data_dir)

@@ -38,3 +38,15 @@ def test_category_lookup_is_broadcast(spark, data_root):
     plan = plan_of(df)
     assert "BroadcastHashJoin" in plan or "BroadcastNestedLoopJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_group_numbering_shuffles_wide_rows_twice(spark, data_root):
+    plan = plan_of(jobs.number_group_items(spark, f"{data_root}/sf0.001"))
+    assert plan.count("Exchange hashpartitioning") == 2  # to drop repeats, and to number within groups
+    assert "SortMergeJoin" not in plan
+
+
+def test_merging_years_takes_one_shuffle_by_fingerprint(spark, data_root):
+    for job in (jobs.collect_years, jobs.year_ranges):
+        plan = plan_of(job(spark, f"{data_root}/sf0.001"))
+        assert plan.count("Exchange hashpartitioning") == plan.count("Exchange hashpartitioning(_group") == 1
