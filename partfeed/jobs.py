@@ -184,37 +184,37 @@ def unpriced_parts(spark, data_dir):
 def _write_and_reread(spark, df, path, columns, label, key="mpn"):
     write_delimited(df, path)
     back = read_delimited(spark, path, columns=columns)
-    audit.report_counts(back, label, key)
-    return back
+    return back, audit.report_counts(back, label, key)
 
 
 def stage_feed(spark, data_dir):
     """Stage the feed, write it as '^'-separated files, report its counts."""
     staged = stage_plan(load_catalogue(spark, data_dir), load_prices(spark, data_dir))
     out = run_dir(spark, "stage_feed", data_dir)
-    return _write_and_reread(spark, staged, f"{out}/staged", STAGED_COLUMNS, "staged feed")
+    return _write_and_reread(spark, staged, f"{out}/staged", STAGED_COLUMNS, "staged feed")[0]
 
 
 def publish_feed(spark, data_dir):
     """Publish the staged listings with ids and categories; write and count."""
     published = publish_plan(load_staged(spark, data_dir), load_categories(spark, data_dir))
     out = run_dir(spark, "publish_feed", data_dir)
-    return _write_and_reread(spark, published, f"{out}/published", PUBLISHED_COLUMNS, "published feed")
+    return _write_and_reread(spark, published, f"{out}/published", PUBLISHED_COLUMNS, "published feed")[0]
 
 
 def _refresh(spark, data_dir, job="feed_refresh", prices=None, **stage_options):
+    """The feed after both stages, and the counts reported for each."""
     out = run_dir(spark, job, data_dir)
     prices = load_prices(spark, data_dir) if prices is None else prices
     staged = stage_plan(load_catalogue(spark, data_dir), prices, **stage_options)
-    staged = _write_and_reread(spark, staged, f"{out}/staged", staged.columns, "staged feed")
+    staged, staged_counts = _write_and_reread(spark, staged, f"{out}/staged", staged.columns, "staged feed")
     published = publish_plan(staged, load_categories(spark, data_dir), more=staged.columns[len(STAGED_COLUMNS):])
-    published = _write_and_reread(spark, published, f"{out}/published", published.columns, "published feed")
-    return staged, published
+    published, counts = _write_and_reread(spark, published, f"{out}/published", published.columns, "published feed")
+    return published, {"staged": staged_counts, "published": counts}
 
 
 def feed_refresh(spark, data_dir):
     """Both stages end to end, the staged files written between them."""
-    return _refresh(spark, data_dir)[1]
+    return _refresh(spark, data_dir)[0]
 
 
 def wheel_feed(spark, data_dir):
@@ -222,7 +222,7 @@ def wheel_feed(spark, data_dir):
     return _refresh(
         spark, data_dir, "wheel_feed",
         choose=catalog.wheels, listing_values=titles.wheel_build(), more=titles.wheel_title_columns(),
-    )[1]
+    )[0]
 
 
 def year_range_feed(spark, data_dir):
@@ -230,13 +230,13 @@ def year_range_feed(spark, data_dir):
     published = publish_plan(load_staged(spark, data_dir), load_categories(spark, data_dir))
     compact = feeds.year_range_feed(published)
     out = run_dir(spark, "year_range_feed", data_dir)
-    return _write_and_reread(spark, compact, f"{out}/published", compact.columns, "year range feed")
+    return _write_and_reread(spark, compact, f"{out}/published", compact.columns, "year range feed")[0]
 
 
 def feed_changes(spark, data_dir, earlier_prices=None, later_prices=None):
     """Listings to add and to withdraw when the price file changes; each file is by default the current one."""
     feeds_of = [
-        _refresh(spark, data_dir, f"feed_changes/{name}", prices)[1]
+        _refresh(spark, data_dir, f"feed_changes/{name}", prices)[0]
         for name, prices in (("earlier", earlier_prices), ("later", later_prices))
     ]
     return feeds.feed_changes(*feeds_of)
@@ -244,14 +244,12 @@ def feed_changes(spark, data_dir, earlier_prices=None, later_prices=None):
 
 def stage_counts(spark, data_dir):
     """Row and distinct part counts after fitment, staging and publishing."""
-    staged, published = _refresh(spark, data_dir)
-    parts = [
-        ("listable_fitment", fitment.fitment_row_keys(_listable(spark, data_dir)), "PartNumber"),
-        ("staged", staged, "mpn"),
-        ("published", published, "mpn"),
-    ]
-    frames = [audit.feed_counts(df, key).select(F.lit(name).alias("stage"), "n_rows", "n_parts") for name, df, key in parts]
-    return frames[0].unionByName(frames[1]).unionByName(frames[2])
+    _, counts = _refresh(spark, data_dir)
+    rows = [(stage, c["n_rows"], c["n_parts"]) for stage, c in counts.items()]
+    fitted = audit.feed_counts(fitment.fitment_row_keys(_listable(spark, data_dir)), "PartNumber")
+    return fitted.select(F.lit("listable_fitment").alias("stage"), "n_rows", "n_parts").unionByName(
+        spark.createDataFrame(rows, "stage string, n_rows bigint, n_parts bigint")
+    )
 
 
 def feed_counts(spark, data_dir):

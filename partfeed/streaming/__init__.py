@@ -3,6 +3,7 @@
 from partfeed.streaming.files import (
     arriving_files,
     arriving_lines,
+    arriving_text,
     count_lines_per_batch,
     file_lines,
     land_stream,
@@ -13,6 +14,7 @@ from partfeed.streaming.files import (
 __all__ = [
     "arriving_files",
     "arriving_lines",
+    "arriving_text",
     "count_lines_per_batch",
     "file_lines",
     "land_stream",
