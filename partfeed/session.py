@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
+    # Measured lookups are checkpointed; Spark removes them once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Skip recording the Python call site of every column function: each
     # record costs several JVM round trips, and the feed rules build hundreds
     # of column expressions per plan on the (serial) driver.
