@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from partfeed.llm.documents import staged
 
-MIN_IDF, MAX_IDF = 2.0, 9.0
+#: Below ln 3, so that texts copied until they are a third of all documents keep their terms.
+MIN_IDF, MAX_IDF = 1.0, 9.0
 _BROADCAST_TERMS = 4_000_000
 _MARKS = ".,;:!?\"()|"
 

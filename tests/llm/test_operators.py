@@ -201,3 +201,14 @@ def test_fingerprints_by_medium_terms(spark):
     alike = lambda a, b: len(prints[a] & prints[b]) / max(len(prints[a]), len(prints[b]))
     assert all(alike(i, 1000 + i) > 0.25 > alike(i, i + 1) for i in range(2, 59))
 
+
+def test_fingerprints_of_a_group_with_a_third_of_all_documents(spark):
+    copied = prose(500, 150, 20_000).split()
+    group = [" ".join(copied[: 5 * i] + [f"own{i}"] + copied[5 * i + 1 :]) for i in range(30)]
+    docs = documents(spark, group + [prose(i, 150, 20_000) for i in range(60)])
+    edited = documents(spark, [" ".join(t.split()[:100] + prose(900 + i, 50, 20_000).split()) for i, t in enumerate(group)], 1000)
+    rows = imatch.fingerprints(docs.union(edited), imatch.lexicon(docs), ["doc_id"]).select("doc_id", "fingerprint").collect()
+    prints = {r.doc_id: set(r.fingerprint) for r in rows}
+    alike = lambda a, b: len(prints[a] & prints[b]) / max(len(prints[a]), len(prints[b]))
+    assert all(alike(i, 1000 + i) > 0.25 and alike(i, (i + 1) % 30) > 0.8 for i in range(30))
+    assert all(alike(i, i + 30) < 0.25 for i in range(30))
