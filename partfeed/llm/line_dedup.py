@@ -12,88 +12,63 @@ from pyspark.sql import functions as F
 from partfeed.llm.documents import map_rows, raw_text, staged
 
 MIN_WORDS = 50
-_WHOLE_LINE = 12
-_MEAN_LINES = 3
 
 
-def chunks(lines: list[bytes]) -> Iterator[tuple[int, int, int]]:
-    """Cut a document's lines into chunks where their content says so.
+def passages(lines: list[bytes], min_words: int) -> Iterator[tuple[list[int], bytes]]:
+    """The shortest runs of lines with ``min_words`` words, from each line onwards and from each line back.
 
-    Yields first line, end line and number of words of each chunk. A rolling
-    hash over the hashes of the last two lines ends a chunk at every third
-    line or so. Lines of 12 words or more identify a passage by themselves and
-    are chunks of their own. So a passage is cut alike wherever it stands, up
-    to the short lines at its edges.
+    Yields the line numbers and the joined lines of each run, once. Blank lines
+    are left out. Which runs there are depends on their own lines alone, and the
+    runs inside a longer passage cover all its lines: those near its end by the
+    runs that go back. So whatever two documents share from ``min_words`` words
+    on is found line for line, whatever stands around it.
     """
-    first, words, before = 0, 0, 0
+    least, filled, total = max(min_words, 1), [], [0]
     for i, line in enumerate(lines):
-        n = len(line.split())
-        if n >= _WHOLE_LINE:
-            if i > first:
-                yield first, i, words
-            yield i, i + 1, n
-            first, words, before = i + 1, 0, 0
-            continue
-        now = xxhash.xxh3_64_intdigest(line)
-        words += n
-        if (before * 31 + now) % _MEAN_LINES == 0:
-            yield first, i + 1, words
-            first, words = i + 1, 0
-        before = now
-    if first < len(lines):
-        yield first, len(lines), words
-
-
-def _hash(chunk: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(chunk) - (1 << 63)
-
-
-def _chunk_hashes(docs: DataFrame) -> DataFrame:
+        if n := len(line.split()):
+            filled.append(i)
+            total.append(total[-1] + n)
+    last = -1  # the last line from which a run has ended
+    for end in range(1, len(total)):
+        first = last + 1
+        while total[end] - total[last + 1] >= least:
+            last += 1
+        for start in range(max(0, min(first, last)), last + 1):
+            at = filled[start:end]
+            yield at, b"\n".join([lines[i] for i in at])
+
+
+def _hash(passage: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(passage) - (1 << 63)
+
+
+def _passage_hashes(docs: DataFrame, min_words: int) -> DataFrame:
     def rows(batch):
-        out = {"doc_id": [], "hash": [], "words": []}
+        out = {"doc_id": [], "hash": []}
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            lines = text.split(b"\n")
-            for a, b, n in chunks(lines):
-                if n:
-                    out["doc_id"].append(doc_id)
-                    out["hash"].append(_hash(b"\n".join(lines[a:b])))
-                    out["words"].append(n)
+            for _, passage in passages(text.split(b"\n"), min_words):
+                out["doc_id"].append(doc_id)
+                out["hash"].append(_hash(passage))
         yield out
 
-    return map_rows(raw_text(docs.where("doc_id IS NOT NULL")), rows, "doc_id bigint, hash bigint, words int")
+    return map_rows(raw_text(docs.where("doc_id IS NOT NULL")), rows, "doc_id bigint, hash bigint")
 
 
-def _without_repeats(text: str, known: dict[int, tuple[bytes, bool]], min_words: int) -> tuple[str, int]:
-    """The text without its repeated passages, and how many words they had.
+def _without_repeats(text: str, known: dict[int, tuple[bytes, bool]], min_words: int) -> str:
+    """The text without its repeated passages.
 
-    ``known`` has the kept copy of each repeated chunk and whether it stands in this document.
+    ``known`` has the kept copy of each repeated passage and whether it stands in this document.
     """
     lines = text.encode("utf-8").split(b"\n")
-    seen, run, gone, removed = set(), [], [], 0
-
-    def close():
-        nonlocal removed
-        if sum(n for _, _, n, extra in run if extra) >= min_words:
-            for a, b, n, extra in run:
-                if extra:
-                    gone.append((a, b))
-                    removed += n
-        run.clear()
-
-    for a, b, n in chunks(lines):
-        chunk = b"\n".join(lines[a:b])
-        kept, own = known.get(_hash(chunk), (None, False))
-        if not n:
-            run.append((a, b, 0, False))  # blank lines don't end a passage
-        elif chunk == kept:
-            run.append((a, b, n, not own or chunk in seen))
-            seen.add(chunk)
-        else:
-            close()
-    close()
-    for a, b in reversed(gone):
-        del lines[a:b]
-    return b"\n".join(lines).decode("utf-8"), removed
+    seen, gone = set(), set()
+    for at, passage in passages(lines, min_words):
+        h = _hash(passage)
+        kept, own = known.get(h, (None, False))
+        if passage == kept:
+            if not own or h in seen:
+                gone.update(at)
+            seen.add(h)
+    return b"\n".join([line for i, line in enumerate(lines) if i not in gone]).decode("utf-8")
 
 
 def dedup_lines(docs: DataFrame, *, min_words: int = MIN_WORDS) -> DataFrame:
@@ -103,54 +78,48 @@ def dedup_lines(docs: DataFrame, *, min_words: int = MIN_WORDS) -> DataFrame:
     ``n_chars`` brought in line; no row is dropped. The copy in the lowest
     ``doc_id`` stays, at its first place there.
 
-    Texts are cut into chunks of lines (:func:`chunks`). Chunks that occur more
-    than once are found by hash; their kept copy is then brought to each
-    document that has them and compared byte for byte. Chunks are removed
-    where adjoining ones that another document keeps add up to ``min_words``,
-    so common short lines stay.
+    The shortest runs of lines with ``min_words`` words (:func:`passages`) that
+    occur more than once are found by hash; their kept copy is then brought to
+    each document that repeats them and compared byte for byte. All lines of
+    such runs are removed, so common short lines stay where what surrounds
+    them differs.
 
     Null texts stay null, texts without repeats and rows without a ``doc_id``
     stay as they are. Rows that share a ``doc_id`` count as one document.
     """
-    found = staged(_chunk_hashes(docs).groupBy("doc_id", "hash").agg(F.max("words").alias("words"), F.count("*").alias("n")), "chunks")
-    repeated = found.groupBy("hash").agg(F.min("doc_id").alias("first"), F.sum("n").alias("n")).where("n > 1").drop("n")
-    marks = (
-        found.join(repeated, "hash")
-        .groupBy("doc_id")
-        .agg(F.sum(F.col("words") * F.col("n")).alias("words"), F.collect_list(F.struct("hash", "first")).alias("marks"))
-        .where(F.col("words") >= min_words)
-    )
-    marks = staged(marks.select("doc_id", F.explode("marks").alias("m")).select("doc_id", "m.*"), "marks")
+    found = staged(_passage_hashes(docs, min_words).groupBy("doc_id", "hash").agg(F.count("*").alias("n")), "passages")
+    repeated = found.groupBy("hash").agg(F.min("doc_id").alias("first"), F.sum("n").alias("all")).where("all > 1").drop("all")
+    # A document that has the kept copy and no other has nothing to remove.
+    marks = staged(found.join(repeated, "hash").where("doc_id != first OR n > 1").select("doc_id", "hash", "first"), "marks")
 
-    def kept_chunks(batch):
-        out = {"hash": [], "chunk": []}
+    def kept_passages(batch):
+        out = {"hash": [], "passage": []}
         for text, wanted in zip(batch["text"], batch["wanted"]):
-            lines, wanted = text.split(b"\n"), set(wanted)
-            for a, b, _ in chunks(lines):
-                chunk = b"\n".join(lines[a:b])
-                if (h := _hash(chunk)) in wanted:
+            wanted = set(wanted)
+            for _, passage in passages(text.split(b"\n"), min_words):
+                if (h := _hash(passage)) in wanted:
                     wanted.remove(h)
                     out["hash"].append(h)
-                    out["chunk"].append(chunk)
+                    out["passage"].append(passage)
         yield out
 
     wanted = marks.groupBy(F.col("first").alias("doc_id")).agg(F.collect_set("hash").alias("wanted"))
-    kept = map_rows(raw_text(docs).join(wanted, "doc_id").select("text", "wanted"), kept_chunks, "hash bigint, chunk binary")
+    kept = map_rows(raw_text(docs).join(wanted, "doc_id").select("text", "wanted"), kept_passages, "hash bigint, passage binary")
     known = (
         marks.join(kept.dropDuplicates(["hash"]), "hash")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("hash", "chunk", (F.col("first") == F.col("doc_id")).alias("own"))).alias("known"))
+        .agg(F.collect_list(F.struct("hash", "passage", (F.col("first") == F.col("doc_id")).alias("own"))).alias("known"))
     )
 
     @F.arrow_udf("string")
     def shorten(texts: pa.Array, known: pa.Array) -> pa.Array:
-        """Only one row at a time becomes Python objects; a batch may hold long texts and many chunks."""
+        """Only one row at a time becomes Python objects; a batch may hold long texts and many passages."""
 
-        def short(text, chunks):
-            if not text.is_valid or not chunks.is_valid:
+        def short(text, repeats):
+            if not text.is_valid or not repeats.is_valid:
                 return None
-            kept = {x["hash"].as_py(): (x["chunk"].as_py(), x["own"].as_py()) for x in chunks}
-            return _without_repeats(text.as_py(), kept, min_words)[0]
+            kept = {x["hash"].as_py(): (x["passage"].as_py(), x["own"].as_py()) for x in repeats}
+            return _without_repeats(text.as_py(), kept, min_words)
 
         return pa.array(map(short, texts, known), pa.string())
 

@@ -135,6 +135,20 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     assert line_dedup.dedup_lines(docs.limit(0)).count() == 0
 
 
+def test_repeated_passages_of_short_lines_go_line_for_line(spark):
+    lines = lambda seed, n, words=9: [prose(1000 * seed + i, words, 50_000) for i in range(n)]
+    texts, kept = [], []
+    for i in range(12):
+        shared, before, after = lines(i // 2, 6), lines(20 + i, 4), lines(40 + i, 4)
+        texts.append("\n".join(before + shared + after))
+        kept.append("\n".join(before + after) if i % 2 else texts[-1])
+    mixed = [*lines(60, 1, 2), *lines(61, 1, 10), *lines(62, 1, 33), *lines(63, 1, 9)]
+    texts += ["\n".join(lines(70, 2) + mixed + lines(71, 2)), "\n".join(lines(72, 2) + mixed + lines(73, 2))]
+    kept += [texts[12], "\n".join(lines(72, 2) + lines(73, 2))]
+    rows = {r.doc_id: r.text for r in line_dedup.dedup_lines(documents(spark, texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == kept
+
+
 def test_mix_meets_its_targets_and_repeats(spark):
     draw = random.Random(3)
     sources = ["a", "b", "c", None, "e"]
