@@ -149,6 +149,13 @@ def test_repeated_passages_of_short_lines_go_line_for_line(spark):
     assert [rows[i] for i in range(len(texts))] == kept
 
 
+def test_neighbouring_lines_from_different_documents_are_no_passage(spark):
+    lines = [prose(2000 + i, 20, 50_000) for i in range(3)]
+    texts = [f"{prose(2010 + i, 20, 50_000)}\n{x}\n{prose(2020 + i, 20, 50_000)}" for i, x in enumerate(lines)] + ["\n".join(lines)]
+    rows = {r.doc_id: r.text for r in line_dedup.dedup_lines(documents(spark, texts)).collect()}
+    assert [rows[i] for i in range(4)] == texts
+
+
 def test_mix_meets_its_targets_and_repeats(spark):
     draw = random.Random(3)
     sources = ["a", "b", "c", None, "e"]
