@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,9 +43,29 @@ def map_rows(df: DataFrame, rows: Callable[[dict[str, list]], Iterator[dict[str,
     return df.mapInArrow(run, schema)
 
 
-def raw_text(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the text's UTF-8 bytes; a null text counts as empty."""
-    return docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
+def map_groups(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], rows: Callable[[list[tuple]], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """Pass the rows of each group through ``rows``, sorted by ``order``, as tuples of ``keys`` and the other columns.
+
+    A task reads its groups one after the other and holds one at a time, so
+    callers have to keep groups small; there may be any number of them.
+    """
+    arrow = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        out = (row for _, group in groupby(read, lambda row: row[: len(keys)]) for row in rows(list(group)))
+        while part := list(islice(out, 10_000)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*part), arrow)], schema=arrow)
+
+    dealt = df.select(*keys, *[c for c in df.columns if c not in keys]).repartition(*keys)
+    return dealt.sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+
+
+def raw_text(docs: DataFrame, *more: str) -> DataFrame:
+    """``doc_id``, the columns ``more`` and the text's UTF-8 bytes; a null text counts as empty."""
+    return docs.select("doc_id", *more, F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partfeed.llm import decontamination, line_dedup, mixing, quality, simhash, token_counts, toxicity, url_filter, warc
+from partfeed.llm import decontamination, host_rules, line_dedup, merkle, mixing, quality, simhash, token_counts, toxicity
+from partfeed.llm import url_filter, warc, whitening
 from partfeed.llm.samples import held_out
 from partfeed.session import shared_dir
 
@@ -92,3 +93,21 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     captures = warc.write_archives(table(spark, data_dir, "pages"), folder)
     read = warc.read_archives(warc.index_captures(captures, folder), folder)
     return read.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload_matches")
+
+
+def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, by their own counts and by the failures of their source."""
+    return host_rules.judge(table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's whitened coordinates on the four strongest components."""
+    white = whitening.whitened_components(table(spark, data_dir, "embeddings"), components=4)
+    return white.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def audited_documents(docs: DataFrame, received_text: Column) -> DataFrame:
+    """Every document's place in the manifest of all, and whether its received text is the one that was hashed."""
+    found = merkle.audit(docs, {"text": received_text})
+    proof = F.sha2(F.array_join(F.flatten("proof"), "").cast("binary"), 256).alias("proof_sha256")
+    return found.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
