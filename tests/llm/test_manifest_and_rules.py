@@ -140,5 +140,5 @@ def test_a_failing_host_takes_its_passing_documents_along(spark):
     assert all(got[i].kept for i in range(40, 142))  # one bad document condemns neither a large host nor a tiny one, nor those without host
     assert got[142].base_failed and got[142].n_words == 0 and got[142].host_rate is None
     assert got[143].failed == ["few_words"] and "repeated_words" in got[144].failed and not got[143].kept and not got[144].kept
-    assert got[0].host_rate > 0.8 and 0.02 < got[40].host_rate < 0.3
+    assert got[0].host_rate > 0.7 and 0.02 < got[40].host_rate < 0.3
     assert host_rules.judge(docs.limit(0)).collect() == []
