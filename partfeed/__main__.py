@@ -24,10 +24,13 @@ from partfeed.sources import write_delimited
 
 
 def job_names() -> list[str]:
+    """The jobs that need nothing but a session and a folder."""
     return sorted(
         name
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-        if fn.__module__ == jobs.__name__ and not name.startswith(("_", "load_"))
+        if fn.__module__ == jobs.__name__
+        and not name.startswith(("_", "load_"))
+        and all(p.default is not p.empty for p in list(inspect.signature(fn).parameters.values())[2:])
     )
 
 

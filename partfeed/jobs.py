@@ -5,8 +5,9 @@ Each job takes a Spark session and a folder holding the feed tables as
 ``taxonomy_lines``, ``listing_links``) and returns a DataFrame. Columns are
 bound by header name, case-insensitively, and read as text. Jobs that publish
 files write them into a new run folder under the session's shared checkpoint
-folder (``spark.checkpoint.dir``), which supersedes earlier runs, and return
-the files read back, so the result is computed once.
+folder (``spark.checkpoint.dir``) and return the files read back, so the result
+is computed once. A run that has finished becomes the current one of its job
+and replaces the run before it for all readers (:func:`current_feed`).
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from partfeed.plans import feeds
 from partfeed.plans.publish import publish_feed as publish_plan
 from partfeed.plans.stage import stage_feed as stage_plan
 from partfeed.plans.variant_feed import variant_feed as variant_feed_plan
-from partfeed.session import run_dir
+from partfeed.session import job_dir, run_dir
+from partfeed.sources.manifest import current_run, record_run
 from partfeed.sources import read_delimited, read_table, select_text_columns, write_delimited
 from partfeed.schema import (
     CATALOGUE_COLUMNS,
@@ -187,18 +189,42 @@ def _write_and_reread(spark, df, path, columns, label, key="mpn"):
     return back, audit.report_counts(back, label, key)
 
 
+def _finish(spark, run, counts):
+    """Make a run current; ``counts`` has the counts of each of its outputs."""
+    folder, _, name = run.rpartition("/")
+    record_run(spark, folder, name, {output: c["n_rows"] for output, c in counts.items()})
+
+
+def _publish(spark, df, job, data_dir, output="published", label="published feed"):
+    """Write a job's only output as the job's current run and return it read back."""
+    out = run_dir(spark, job, data_dir)
+    back, counts = _write_and_reread(spark, df, f"{out}/{output}", df.columns, label)
+    _finish(spark, out, {output: counts})
+    return back
+
+
+def current_feed(spark, data_dir, job="feed_refresh", output="published"):
+    """An output of the newest finished run of a job over ``data_dir``.
+
+    Runs that are still writing, or ended before they were complete, are never seen.
+    """
+    folder = job_dir(spark, job, data_dir)
+    run = current_run(spark, folder)
+    if run is None:
+        raise ValueError(f"{job} has no finished run over {data_dir} yet")
+    return read_delimited(spark, f"{folder}/{run.run}/{output}")
+
+
 def stage_feed(spark, data_dir):
     """Stage the feed, write it as '^'-separated files, report its counts."""
     staged = stage_plan(load_catalogue(spark, data_dir), load_prices(spark, data_dir))
-    out = run_dir(spark, "stage_feed", data_dir)
-    return _write_and_reread(spark, staged, f"{out}/staged", STAGED_COLUMNS, "staged feed")[0]
+    return _publish(spark, staged, "stage_feed", data_dir, "staged", "staged feed")
 
 
 def publish_feed(spark, data_dir):
     """Publish the staged listings with ids and categories; write and count."""
     published = publish_plan(load_staged(spark, data_dir), load_categories(spark, data_dir))
-    out = run_dir(spark, "publish_feed", data_dir)
-    return _write_and_reread(spark, published, f"{out}/published", PUBLISHED_COLUMNS, "published feed")[0]
+    return _publish(spark, published, "publish_feed", data_dir)
 
 
 def _refresh(spark, data_dir, job="feed_refresh", prices=None, **stage_options):
@@ -209,12 +235,14 @@ def _refresh(spark, data_dir, job="feed_refresh", prices=None, **stage_options):
     staged, staged_counts = _write_and_reread(spark, staged, f"{out}/staged", staged.columns, "staged feed")
     published = publish_plan(staged, load_categories(spark, data_dir), more=staged.columns[len(STAGED_COLUMNS):])
     published, counts = _write_and_reread(spark, published, f"{out}/published", published.columns, "published feed")
-    return published, {"staged": staged_counts, "published": counts}
+    both = {"staged": staged_counts, "published": counts}
+    _finish(spark, out, both)
+    return published, both
 
 
-def feed_refresh(spark, data_dir):
-    """Both stages end to end, the staged files written between them."""
-    return _refresh(spark, data_dir)[0]
+def feed_refresh(spark, data_dir, prices=None):
+    """Both stages end to end, the staged files written between them; ``prices`` may replace the price file."""
+    return _refresh(spark, data_dir, prices=prices)[0]
 
 
 def wheel_feed(spark, data_dir):
@@ -228,18 +256,23 @@ def wheel_feed(spark, data_dir):
 def year_range_feed(spark, data_dir):
     """The published feed with one listing per run of model years; written and counted."""
     published = publish_plan(load_staged(spark, data_dir), load_categories(spark, data_dir))
-    compact = feeds.year_range_feed(published)
-    out = run_dir(spark, "year_range_feed", data_dir)
-    return _write_and_reread(spark, compact, f"{out}/published", compact.columns, "year range feed")[0]
+    return _publish(spark, feeds.year_range_feed(published), "year_range_feed", data_dir, label="year range feed")
 
 
 def feed_changes(spark, data_dir, earlier_prices=None, later_prices=None):
     """Listings to add and to withdraw when the price file changes; each file is by default the current one."""
-    feeds_of = [
-        _refresh(spark, data_dir, f"feed_changes/{name}", prices)[0]
-        for name, prices in (("earlier", earlier_prices), ("later", later_prices))
-    ]
-    return feeds.feed_changes(*feeds_of)
+    earlier, later = (load_prices(spark, data_dir) if prices is None else prices for prices in (earlier_prices, later_prices))
+    return feeds.price_changes(load_catalogue(spark, data_dir), load_categories(spark, data_dir), earlier, later)
+
+
+def price_refresh(spark, data_dir, earlier_prices, later_prices=None):
+    """The feed after a price change, made from the current feed by the changes alone.
+
+    The current feed must be that of ``earlier_prices``. The result is written as its next run.
+    """
+    before = current_feed(spark, data_dir)
+    changes = feed_changes(spark, data_dir, earlier_prices, later_prices)
+    return _publish(spark, feeds.apply_changes(before, changes), "feed_refresh", data_dir)
 
 
 def stage_counts(spark, data_dir):
@@ -259,9 +292,7 @@ def feed_counts(spark, data_dir):
 
 def feed_file_round_trip(spark, data_dir):
     """Write the staged listings as '^'-separated text and read them back."""
-    out = run_dir(spark, "feed_file_round_trip", data_dir)
-    write_delimited(load_staged(spark, data_dir), f"{out}/staged")
-    return read_delimited(spark, f"{out}/staged", columns=STAGED_COLUMNS)
+    return _publish(spark, load_staged(spark, data_dir), "feed_file_round_trip", data_dir, "staged", "staged feed")
 
 
 def csv_profile(spark, data_dir):

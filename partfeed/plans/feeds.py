@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partfeed.functions.text import trim_space
+from partfeed.operators.pricing import distinct_prices
+from partfeed.operators.sizing import materialize_frame
 from partfeed.operators.titles import vehicle_title
 from partfeed.operators.variants import year_ranges
-from partfeed.schema import YEAR_GROUP_COLUMNS
+from partfeed.plans.publish import publish_feed
+from partfeed.plans.stage import stage_feed
+from partfeed.schema import PRICE_COLUMNS, YEAR_GROUP_COLUMNS
 
 
 def year_range_feed(published: DataFrame) -> DataFrame:
@@ -34,3 +39,37 @@ def feed_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
     both = sides[0].unionByName(sides[1])
     changed = both.groupBy("id").agg(F.min("change").alias("_low"), F.max("change").alias("_high")).where("_low = _high")
     return both.join(changed, "id", "left_semi").select(*both.columns)
+
+
+def repriced_parts(earlier_prices: DataFrame, later_prices: DataFrame) -> DataFrame:
+    """The parts, as ``part``, whose distinct price rows are not the same in both price files.
+
+    Part numbers are trimmed, as in the feed, where parts that differ only in
+    white space around them can share listings.
+    """
+    sides = [distinct_prices(prices).withColumn("_side", F.lit(i)) for i, prices in enumerate((earlier_prices, later_prices))]
+    rows = sides[0].unionByName(sides[1]).groupBy(*PRICE_COLUMNS).agg(F.count("*").alias("_n"))
+    return rows.where("_n = 1 AND PartNumber IS NOT NULL").select(trim_space("PartNumber").alias("part")).distinct()
+
+
+def price_changes(catalogue: DataFrame, categories: DataFrame, earlier_prices: DataFrame, later_prices: DataFrame) -> DataFrame:
+    """The changes between the feeds of two price files, without building either feed.
+
+    A part's listings depend on its own catalogue and price rows alone, so only
+    parts whose price rows differ are staged and published, once with each
+    price file. What of that is the same in both drops out again.
+    """
+    parts = materialize_frame(repriced_parts(earlier_prices, later_prices))
+
+    def own(rows: DataFrame) -> DataFrame:
+        return rows.join(parts, trim_space(rows["PartNumber"]) == parts["part"], "left_semi")
+
+    listings = own(catalogue)
+    staged = [materialize_frame(stage_feed(listings, own(prices))) for prices in (earlier_prices, later_prices)]
+    return feed_changes(*[materialize_frame(publish_feed(side, categories)) for side in staged])
+
+
+def apply_changes(feed: DataFrame, changes: DataFrame) -> DataFrame:
+    """``feed`` without the listings that ``changes`` withdraws and with those that it adds."""
+    withdrawn = changes.where("change = 'removed'").select("id")
+    return feed.join(withdrawn, "id", "left_anti").unionByName(changes.where("change = 'added'").select(*feed.columns))

@@ -1,23 +1,29 @@
 """Structured Streaming jobs over text files arriving in a watched folder."""
 
 from partfeed.streaming.files import (
-    arriving_files,
-    arriving_lines,
     arriving_text,
     count_lines_per_batch,
-    file_lines,
+    keep_latest_records,
+    land_numbered_lines,
     land_stream,
+    latest_records,
+    number_lines,
     parse_records,
     read_batch_counts,
+    read_landed,
+    unusable_lines,
 )
 
 __all__ = [
-    "arriving_files",
-    "arriving_lines",
     "arriving_text",
     "count_lines_per_batch",
-    "file_lines",
+    "keep_latest_records",
+    "land_numbered_lines",
     "land_stream",
+    "latest_records",
+    "number_lines",
     "parse_records",
     "read_batch_counts",
+    "read_landed",
+    "unusable_lines",
 ]

@@ -80,29 +80,22 @@ def test_first_matching_tier_wins_and_missing_terms_default(spark):
                            ("4", "888", "default"): 2})
 
 
-def test_containment_fallback_equals_broadcast_join_on_real_terms(spark, data_root, monkeypatch):
+def test_indexed_containment_finds_what_comparing_all_finds(spark, data_root):
     from partfeed import jobs
 
-    folder = f"{data_root}/sf0.001"
-    staged_rows = jobs.load_staged(spark, folder)
-    terms = categories._usable_terms(
-        staged_rows.select(F.explode(F.array("ProType", "SubCategoryName", "CategoryName")).alias("term"))
-    )
-    c = jobs.load_categories(spark, folder)
-    expected = sorted(tuple(r) for r in categories.category_matches(terms, c).collect())
-    monkeypatch.setattr(categories, "checked_broadcast", lambda df, *args, **kwargs: (df, False))
-    fallback = sorted(tuple(r) for r in categories.category_matches(terms, c).collect())
-    assert fallback == expected and len(expected) > 100
-
-
-def test_containment_fallback_without_broadcast_matches(spark, monkeypatch):
-    c = cats(spark, [("90", "Parts > Mirrors"), ("100", "Parts > Mirrors > Heated"), ("200", "Hardware > springs")])
-    terms = spark.createDataFrame([("Mirror",), ("ring",), ("zzz",), ("Parts > Mirrors > Heated",)], "term string")
-    expected = sorted(tuple(r) for r in categories.category_matches(terms, c).collect())
-    monkeypatch.setattr(categories, "checked_broadcast", lambda df, *args, **kwargs: (df, False))
-    fallback = sorted(tuple(r) for r in categories.category_matches(terms, c).collect())
-    assert fallback == expected
-    assert ("ring", "200", "Hardware > springs") in fallback and len(fallback) == 4
+    folder = f"{data_root}/odd"
+    made_up = ["M", "rr", "é", "🙂", "🙂 x", "ring", "Mirrors > M", "orsMirr", "a.*", " > ", "Parts > Mirrors > Heated", "x" * 300]
+    paths = [("90", "Parts > Mirrors"), ("100", "Parts > Mirrors > Heated"), ("200", "Hardware > springs"), ("7", "é🙂 x"), ("8", ""), ("9", "a.*b")]
+    columns = F.explode(F.array("ProType", "SubCategoryName", "CategoryName")).alias("term")
+    terms = jobs.load_staged(spark, folder).select(columns).union(spark.createDataFrame([(t,) for t in made_up], "term string"))
+    terms = categories._usable_terms(terms)
+    c = jobs.load_categories(spark, folder).union(cats(spark, paths))
+    known = [tuple(r) for r in c.collect()]
+    expected = {(t.term, *path) for t in terms.collect() for path in known if t.term in path[1]}
+    got = categories.category_matches(terms, c)
+    rows = [tuple(r) for r in got.collect()]
+    assert set(rows) == expected and len(rows) == len(expected) > 100
+    assert "NestedLoop" not in got._jdf.queryExecution().executedPlan().toString()
 
 
 def test_feed_counts_count_null_part_once(spark):
