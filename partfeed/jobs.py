@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from partfeed.functions import rules
 from partfeed.operators import attributes, audit, catalog, categories, fitment, labels, links
-from partfeed.operators import pricing, publish, titles, variants
+from partfeed.operators import pricing, publish, substitutes, titles, variants
 from partfeed.sources.taxonomy import parse_taxonomy as parse_category_lines
 from partfeed.plans import feeds
 from partfeed.plans.publish import publish_feed as publish_plan
@@ -37,6 +37,8 @@ from partfeed.schema import (
 
 # Site root of the product pages the link jobs point at.
 SITE_BASE_URL = "https://www.partsyard.example"
+# The outputs of a feed run: a folder for each.
+STAGED, PUBLISHED = "staged", "published"
 
 
 # --- inputs ---------------------------------------------------------------
@@ -183,10 +185,19 @@ def unpriced_parts(spark, data_dir):
 
 # --- the two feed stages ----------------------------------------------------
 
-def _write_and_reread(spark, df, path, columns, label, key="mpn"):
-    write_delimited(df, path)
-    back = read_delimited(spark, path, columns=columns)
-    return back, audit.report_counts(back, label, key)
+def _read_output(spark, run, output, columns=None):
+    return read_delimited(spark, f"{run}/{output}", columns=columns, escape_breaks=output == STAGED)
+
+
+def _write_and_reread(spark, df, run, output):
+    """Write an output of a run, read it back and report its counts.
+
+    Staged files are there for the next stage, so several tasks can read one of
+    them. Published files go to merchants' own readers and keep their line breaks.
+    """
+    write_delimited(df, f"{run}/{output}", escape_breaks=output == STAGED)
+    back = _read_output(spark, run, output, df.columns)
+    return back, audit.report_counts(back, f"{output} feed")
 
 
 def _finish(spark, run, counts):
@@ -195,15 +206,15 @@ def _finish(spark, run, counts):
     record_run(spark, folder, name, {output: c["n_rows"] for output, c in counts.items()})
 
 
-def _publish(spark, df, job, data_dir, output="published", label="published feed"):
+def _publish(spark, df, job, data_dir, output=PUBLISHED):
     """Write a job's only output as the job's current run and return it read back."""
     out = run_dir(spark, job, data_dir)
-    back, counts = _write_and_reread(spark, df, f"{out}/{output}", df.columns, label)
+    back, counts = _write_and_reread(spark, df, out, output)
     _finish(spark, out, {output: counts})
     return back
 
 
-def current_feed(spark, data_dir, job="feed_refresh", output="published"):
+def current_feed(spark, data_dir, job="feed_refresh", output=PUBLISHED):
     """An output of the newest finished run of a job over ``data_dir``.
 
     Runs that are still writing, or ended before they were complete, are never seen.
@@ -212,13 +223,13 @@ def current_feed(spark, data_dir, job="feed_refresh", output="published"):
     run = current_run(spark, folder)
     if run is None:
         raise ValueError(f"{job} has no finished run over {data_dir} yet")
-    return read_delimited(spark, f"{folder}/{run.run}/{output}")
+    return _read_output(spark, f"{folder}/{run.run}", output)
 
 
 def stage_feed(spark, data_dir):
     """Stage the feed, write it as '^'-separated files, report its counts."""
     staged = stage_plan(load_catalogue(spark, data_dir), load_prices(spark, data_dir))
-    return _publish(spark, staged, "stage_feed", data_dir, "staged", "staged feed")
+    return _publish(spark, staged, "stage_feed", data_dir, STAGED)
 
 
 def publish_feed(spark, data_dir):
@@ -232,10 +243,10 @@ def _refresh(spark, data_dir, job="feed_refresh", prices=None, **stage_options):
     out = run_dir(spark, job, data_dir)
     prices = load_prices(spark, data_dir) if prices is None else prices
     staged = stage_plan(load_catalogue(spark, data_dir), prices, **stage_options)
-    staged, staged_counts = _write_and_reread(spark, staged, f"{out}/staged", staged.columns, "staged feed")
+    staged, staged_counts = _write_and_reread(spark, staged, out, STAGED)
     published = publish_plan(staged, load_categories(spark, data_dir), more=staged.columns[len(STAGED_COLUMNS):])
-    published, counts = _write_and_reread(spark, published, f"{out}/published", published.columns, "published feed")
-    both = {"staged": staged_counts, "published": counts}
+    published, counts = _write_and_reread(spark, published, out, PUBLISHED)
+    both = {STAGED: staged_counts, PUBLISHED: counts}
     _finish(spark, out, both)
     return published, both
 
@@ -256,7 +267,7 @@ def wheel_feed(spark, data_dir):
 def year_range_feed(spark, data_dir):
     """The published feed with one listing per run of model years; written and counted."""
     published = publish_plan(load_staged(spark, data_dir), load_categories(spark, data_dir))
-    return _publish(spark, feeds.year_range_feed(published), "year_range_feed", data_dir, label="year range feed")
+    return _publish(spark, feeds.year_range_feed(published), "year_range_feed", data_dir)
 
 
 def feed_changes(spark, data_dir, earlier_prices=None, later_prices=None):
@@ -292,7 +303,7 @@ def feed_counts(spark, data_dir):
 
 def feed_file_round_trip(spark, data_dir):
     """Write the staged listings as '^'-separated text and read them back."""
-    return _publish(spark, load_staged(spark, data_dir), "feed_file_round_trip", data_dir, "staged", "staged feed")
+    return _publish(spark, load_staged(spark, data_dir), "feed_file_round_trip", data_dir, STAGED)
 
 
 def csv_profile(spark, data_dir):
@@ -365,6 +376,11 @@ def sanitize_feed(spark, data_dir):
     return publish.sanitize(load_staged(spark, data_dir).select("mpn", "ImageURL", "product_type"))
 
 
+def substitute_parts(spark, data_dir):
+    """For each sold-out part and vehicle, the cheapest part in stock that fits in its place."""
+    return substitutes.substitute_parts(load_staged(spark, data_dir))
+
+
 # --- titles -----------------------------------------------------------------
 
 def infer_position(spark, data_dir):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from partfeed.functions import rules
 from partfeed.functions.text import path_segment, row_fingerprint
-from partfeed.operators.sizing import checked_broadcast
+from partfeed.operators.sizing import checked_broadcast, materialize_frame
 from partfeed.operators.titles import static_title, vehicle_title
 from partfeed.schema import STAGED_COLUMNS, YEAR_GROUP_COLUMNS
 
@@ -20,6 +20,7 @@ ROWS_PER_TASK = 1_000_000
 # Leading hex digits of a fingerprint that tell the parts of such a group apart: 4,096 parts.
 _PART_DIGITS = 3
 _YEAR_DIGITS = 37
+_NUMBERS_PER_ROW = 10_000
 
 
 def _listing_years(staged: DataFrame, keys: Sequence[str], year: Column) -> DataFrame:
@@ -120,6 +121,64 @@ def number_group_items(staged: DataFrame, rows_per_task: int = ROWS_PER_TASK) ->
     return numbered.select(serial_id().alias("serial_id"), *STAGED_COLUMNS)
 
 
+def carry_numbers(
+    rows: DataFrame, previous: DataFrame, group: str, key: str, out: str = "_k", rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """Number each group's rows 1..n without gaps, keeping the numbers that rows had before.
+
+    ``previous`` has the (group, fingerprint, ``out``) of the rows numbered
+    before. A row keeps its number unless that is above n, the size its group
+    has now; the other rows take the free numbers. So in a group that doesn't
+    shrink no number changes.
+
+    Free numbers and the rows that want one are each counted off by
+    :func:`number_within_groups`, which splits large groups, and met by place.
+    Only narrow rows take part until the last join, by fingerprint.
+    """
+    keys = rows.select(F.col(group).alias("_group"), F.col(key).alias("_key"))
+    sizes = keys.groupBy("_group").agg(F.count("*").alias("_size"))
+    before = previous.select(F.col(key).alias("_key"), F.col(out).cast("long").alias("_number"))
+    held = materialize_frame(keys.join(sizes, "_group").join(before, "_key", "left"))
+    keeps = F.col("_number").isNotNull() & (F.col("_number") <= F.col("_size"))
+    kept = held.where(keeps).select("_group", "_key", "_number")
+
+    # All numbers of each group, in pieces so that a large one isn't a single long array.
+    first = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size"), F.lit(_NUMBERS_PER_ROW))).alias("_first")
+    last = F.least(F.col("_first") + _NUMBERS_PER_ROW - 1, "_size")
+    numbers = sizes.select("_group", "_size", first).select("_group", F.explode(F.sequence("_first", last)).alias("_number"))
+    free = numbers.join(kept, ["_group", "_number"], "left_anti").withColumn("_key", F.sha2(F.col("_number").cast("string"), 256))
+    wanting = held.where(~keeps | F.col("_number").isNull()).select("_group", "_key")
+
+    def counted(narrow: DataFrame) -> DataFrame:
+        return number_within_groups(narrow, narrow.select("_group", "_key"), "_group", "_key", "_place", rows_per_task)
+
+    taken = counted(wanting).join(counted(free).select("_group", "_number", "_place"), ["_group", "_place"]).select("_group", "_key", "_number")
+    given = kept.unionByName(taken).select(F.col("_key").alias(key), F.col("_number").alias(out))
+    return rows.join(given, key)
+
+
+def _listings_with_key(staged: DataFrame) -> DataFrame:
+    """The distinct listings that have an item group, with their fingerprint in ``_row``."""
+    rows = staged.select(*STAGED_COLUMNS).where(F.col("item_group_id").isNotNull())
+    return rows.distinct().select("*", row_fingerprint(*STAGED_COLUMNS).alias("_row"))
+
+
+def carry_serials(earlier: DataFrame, later: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The serials of two feeds that follow each other: listings in both keep theirs.
+
+    Returns one row per listing of either feed: ``old_serial`` and
+    ``new_serial``, NULL where it isn't in the earlier or later feed, and the
+    staged columns. See :func:`carry_numbers` for when a serial changes.
+    """
+    old, new = (_listings_with_key(feed) for feed in (earlier, later))
+    previous = number_within_groups(old, old.select("item_group_id", "_row"), "item_group_id", "_row", rows_per_task=rows_per_task)
+    previous = materialize_frame(previous.select("item_group_id", "_row", "_k"))
+    now = carry_numbers(new.select("item_group_id", "_row"), previous, "item_group_id", "_row", rows_per_task=rows_per_task)
+    serials = previous.select("_row", serial_id().alias("old_serial")).join(now.select("_row", serial_id().alias("new_serial")), "_row", "full")
+    listings = old.unionByName(new).dropDuplicates(["_row"])
+    return listings.join(serials, "_row").select("old_serial", "new_serial", *STAGED_COLUMNS)
+
+
 def vehicle_title_listings(staged: DataFrame) -> DataFrame:
     """Titles that start with an integer (a model year): the vehicle listings.
 

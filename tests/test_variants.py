@@ -3,8 +3,11 @@
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from partfeed import jobs
-from partfeed.operators import publish
+from partfeed.operators import publish, variants
+from tests.helpers import staged
 
 
 def _title_position(p):
@@ -148,3 +151,30 @@ def test_year_ranges_keep_years_of_many_digits(spark):
     long = "1" * 39
     rows = year_ranges(staged(spark, [{"mpn": "P1", "Year": y} for y in (long + "2", long + "3", "2001", " 02002")])).collect()
     assert sorted(r.year_range for r in rows) == [f"{long}2-{long}3", "2001-2002"]
+
+
+def carried(rows):
+    """Numbers by group in both feeds, after checking that neither has a gap."""
+    numbers = {}
+    for r in rows:
+        for feed, serial in (("old", r.old_serial), ("new", r.new_serial)):
+            if serial:
+                group, _, number = serial.rpartition("_")
+                assert group == r.item_group_id
+                numbers.setdefault((feed, group), {})[r.mpn] = int(number)
+    assert all(sorted(own.values()) == list(range(1, len(own) + 1)) for own in numbers.values())
+    return numbers
+
+
+@pytest.mark.parametrize("rows_per_task", [3, 1_000_000])
+def test_serials_only_change_where_a_gap_must_be_closed(spark, rows_per_task):
+    groups = {"grows": (range(0, 30), range(0, 45)), "shrinks": (range(0, 40), range(10, 25)), "turns": (range(0, 9), range(9, 20)), "goes": (range(3), ()), "comes": ((), range(4))}
+    feeds = [staged(spark, [{"mpn": f"{g}-{i}", "item_group_id": g} for g, own in groups.items() for i in own[k]] + [{"mpn": "x"}]) for k in (0, 1)]
+    earlier, later = feeds
+    got = variants.carry_serials(earlier.union(earlier), later, rows_per_task=rows_per_task).collect()
+    assert len(got) == 45 + 40 + 20 + 3 + 4
+    numbers = carried(got)
+    for group, (old, new) in groups.items():
+        before, after = numbers.get(("old", group), {}), numbers.get(("new", group), {})
+        assert (len(before), len(after)) == (len(old), len(new))
+        assert all(after[i] == k for i, k in before.items() if i in after and k <= len(new))
