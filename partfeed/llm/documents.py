@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -27,6 +27,16 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def located(spark: SparkSession, folder: str) -> str:
+    """``folder`` with its scheme and host, for tasks that open files in it by themselves.
+
+    A path without a scheme lies on the cluster's default file system, which
+    only Spark knows. A small table written there tells.
+    """
+    spark.range(1).write.parquet(f"{folder}/place")
+    return spark.read.parquet(f"{folder}/place").inputFiles()[0].rsplit("/", 2)[0]
+
+
 def map_rows(df: DataFrame, rows: Callable[[dict[str, list]], Iterator[dict[str, list]]], schema: str) -> DataFrame:
     """Pass Arrow batches of ``df`` through ``rows`` as columns of Python values.
 

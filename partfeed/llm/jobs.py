@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from partfeed.llm import decontamination, host_rules, line_dedup, merkle, mixing, quality, simhash, token_counts, toxicity
 from partfeed.llm import url_filter, warc, whitening
+from partfeed.llm.documents import located
 from partfeed.llm.samples import held_out
 from partfeed.session import shared_dir
 
@@ -89,7 +90,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, index the captures, and read every record back through the index."""
-    folder = f"{shared_dir(spark)}/llm/archive-{uuid.uuid4().hex}"
+    folder = located(spark, f"{shared_dir(spark)}/llm/archive-{uuid.uuid4().hex}")
     captures = warc.write_archives(table(spark, data_dir, "pages"), folder)
     read = warc.read_archives(warc.index_captures(captures, folder), folder)
     return read.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload_matches")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from partfeed.llm.documents import map_rows, staged
 
+_MOST_BLOCKS = 500_000_000  # the splitting tree draws from fewer than twice as many
 _STRIDE = 1_000_000_007  # a prime above the number of blocks that a source can have
 _BUCKET_ROWS = 50_000
 
@@ -115,7 +117,7 @@ def mix(
     (:func:`shard_quotas`), as if all blocks had been shuffled together.
 
     Null is a source of its own. Documents of size 0 or null have no place. Repeated rows are separate documents.
-    Sources may have up to 1,000,000,000 blocks each.
+    Where the mix would have over 500,000,000 blocks, blocks are larger. An empty table gives no rows.
     """
     name = "mix"
     while name in docs.columns:
@@ -128,6 +130,8 @@ def mix(
     rows = staged(docs.withColumn(name, own), "mix")
     narrow = rows.select("source", f"{name}.*")
     targets = staged(source_targets(narrow, weights, max_repeats), "targets")
+    words = targets.agg(F.sum("target")).first()[0] or 0
+    block_words = max(block_words, math.ceil(words / _MOST_BLOCKS))
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), narrow.count() // _BUCKET_ROWS)
 
     # Where each document starts among the words of its source: hash buckets keep a large source out of one task.

@@ -105,7 +105,7 @@ def measured(docs: DataFrame) -> DataFrame:
     return map_rows(raw_text(docs), rows, "doc_id bigint, measures array<double>")
 
 
-def train(docs: DataFrame, labels: DataFrame, *, max_documents: int = 10_000, max_chars: int = 200_000) -> QualityModel:
+def train(docs: DataFrame, labels: DataFrame, *, max_documents: int = 10_000) -> QualityModel:
     """Fit on trusted documents and unlabelled web text, about ``max_documents`` of each.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 or 0). Rows marked 1 are the
@@ -118,7 +118,7 @@ def train(docs: DataFrame, labels: DataFrame, *, max_documents: int = 10_000, ma
     prior = ((good or 0) + 1) / (n + 2)
     texts = docs.select("doc_id", "text")
     trusted = texts.join(thinned(reviewed.where("quality = 1"), max_documents), "doc_id", "left_semi")
-    read = lambda rows: np.array([r.measures for r in measured(distinct_texts(rows, max_chars)).select("measures").collect()])
+    read = lambda rows: np.array([r.measures for r in measured(distinct_texts(rows)).select("measures").collect()])
     trusted_x, web_x = read(trusted), read(thinned(texts, max_documents))
     if not len(trusted_x) or not len(web_x):
         width = len(features(b""))

@@ -21,6 +21,11 @@ def thinned(rows: DataFrame, most: int) -> DataFrame:
     return rows.where(F.xxhash64("doc_id", F.lit("sample")) < F.lit(int(2**64 * (most / n)) - 2**63))
 
 
-def distinct_texts(docs: DataFrame, max_chars: int) -> DataFrame:
-    """Texts of at most ``max_chars`` characters, equal ones once, so that copies don't weigh more."""
-    return docs.where(F.length("text") <= max_chars).withColumn("_text", F.xxhash64("text")).dropDuplicates(["_text"]).drop("_text")
+def distinct_texts(docs: DataFrame, max_chars: int | None = None) -> DataFrame:
+    """Texts of at most ``max_chars`` characters, equal ones once, so that copies don't weigh more.
+
+    Of equal texts the row with the lowest ``doc_id`` stays, with its label.
+    """
+    short = docs if max_chars is None else docs.where(F.length("text") <= max_chars)
+    first = F.min_by(F.struct(*docs.columns), F.struct("doc_id")).alias("_row")
+    return short.groupBy(F.xxhash64("text").alias("_text")).agg(first).select("_row.*")

@@ -156,6 +156,14 @@ def test_neighbouring_lines_from_different_documents_are_no_passage(spark):
     assert [rows[i] for i in range(4)] == texts
 
 
+def test_a_mix_of_too_many_blocks_takes_larger_ones(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"s{i % 3}", 100) for i in range(600)], "doc_id bigint, source string, words int")
+    monkeypatch.setattr(mixing, "_MOST_BLOCKS", 7)
+    got = [r.mix for r in mixing.mix(docs, F.col("words"), block_words=1, shard_words=10_000).collect()]
+    assert sum(r.size * len(r.places) for r in got) == pytest.approx(60_000, abs=300)
+    assert len({p.shard for r in got for p in r.places}) == 7
+
+
 def test_mix_meets_its_targets_and_repeats(spark):
     draw = random.Random(3)
     sources = ["a", "b", "c", None, "e"]
@@ -211,6 +219,46 @@ def test_address_rules_and_mined_rules(spark):
     assert url_filter.judge_urls(pages.limit(2)).count() == 2
 
 
+def judged_urls(spark, rows):
+    """``rows`` of (url, page id); hosts below 'bad' are blocked and those below 'good' allowed by written rules."""
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(rows)], "page_id bigint, url string")
+    return {r.page_id: r for r in url_filter.judge_urls(pages, (("block", "bad", "/"), ("allow", "good", "/"))).collect()}
+
+
+def test_rules_are_learned_from_the_sixth_folder_numbers_and_long_addresses(spark):
+    deep = "/a/b/c/d/e"
+    long = "/".join(f"part{i}" for i in range(300))
+    rows = [f"http://h{i}.bad{deep}/casino/{i}" for i in range(40)] + [f"http://h{i}.good{deep}/news/{i}" for i in range(40)]
+    rows += [f"http://n{i}.bad/77/{i}" for i in range(40)] + [f"http://n{i}.good/78/{i}" for i in range(40)] + [f"http://x.bad/{long}"] * 40
+    ask = [f"http://other.org{deep}/casino/new", f"http://other.org{deep}/news/new", "http://other.org/77/1", "http://other.org/78/1", f"http://other.org/{long}/more"]
+    got = judged_urls(spark, rows + ask)
+    assert [got[len(rows) + i].verdict for i in range(5)] == ["block", "allow", "block", "allow", "block"]
+    assert got[len(rows)].mined == ["path5:casino"]
+
+
+def test_mined_rules_decide_like_all_combinations_of_parts(spark):
+    draw = random.Random(8)
+    url = lambda host: f"http://{draw.choice('xyz')}.{host}/" + "/".join(draw.choice("ab") + str(draw.randrange(2)) for _ in range(draw.randrange(4)))
+    labelled, ask = [url(draw.choice(["bad", "good"])) for _ in range(120)], [url("org") for _ in range(60)]
+    parts = lambda u: {f"host{i}:{x}" for i, x in enumerate(reversed(u.split("/")[2].split(".")))} | {f"path{i}:{x}" for i, x in enumerate(u.split("/")[3:]) if x}
+    counts = Counter()
+    for u in labelled:
+        own = sorted(parts(u))
+        for chosen in range(1, 1 << len(own)):
+            counts[frozenset(p for i, p in enumerate(own) if chosen >> i & 1), u.split("/")[2].rsplit(".")[-1] == "bad"] += 1
+    rules = {}
+    for (chosen, bad), n in counts.items():
+        confidence = n / (n + counts[chosen, not bad])
+        if n >= 0.01 * len(labelled) and confidence >= 0.8:
+            rules[chosen, bad] = (-confidence, -n)
+    got = judged_urls(spark, labelled + ask)
+    for i, u in enumerate(ask, len(labelled)):
+        fitting = [(rank, bad) for (chosen, bad), rank in rules.items() if chosen <= parts(u)]
+        surest = {bad for rank, bad in fitting if rank[0] == min(fitting)[0][0]}
+        if len(surest) < 2:  # between rules of both kinds that are equally sure, the more frequent one that stays after pruning decides
+            assert got[i].verdict == ("block" if True in surest else "allow"), u
+
+
 def test_fingerprints_by_medium_terms(spark):
     texts = [prose(i, 150, 3000) for i in range(60)] + [None, "", prose(1, 150, 3000)]
     docs = documents(spark, texts)
