@@ -39,9 +39,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the mix takes, one row for each place in a training shard."""
     mixed = mixing.mix(docs, mixing.word_count(F.col("text")))
-    own = mixed.columns[-1]
+    own = mixed.columns[-1]  # "mix", with underscores added until no other column has the name
+    shard, position = f"{own}_shard", f"{own}_position"
+    while {shard, position} & set(docs.columns):
+        shard, position = f"{shard}_", f"{position}_"
     return mixed.withColumn(own, F.explode(f"{own}.places")).select(
-        *docs.columns, F.col(f"{own}.shard").alias("mix_shard"), F.col(f"{own}.position").alias("mix_position")
+        *docs.columns, F.col(f"{own}.shard").alias(shard), F.col(f"{own}.position").alias(position)
     )
 
 
