@@ -30,7 +30,6 @@ from partfeed.schema import (
     CATALOGUE_COLUMNS,
     CATALOGUE_EXTRA_COLUMNS,
     PRICE_COLUMNS,
-    PUBLISHED_COLUMNS,
     STAGED_COLUMNS,
     TABLE_NAMES,
 )
