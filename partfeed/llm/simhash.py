@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from itertools import combinations, repeat
+from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partfeed.llm.components import connected_components
@@ -48,49 +49,49 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return map_rows(raw_text(docs), rows, "doc_id bigint, fingerprint bigint")
 
 
-def _ball(radius: int) -> list[int]:
-    """Every 64-bit mask with at most ``radius`` bits set, as signed numbers."""
-    masks = [sum(1 << i for i in bits) for r in range(radius + 1) for bits in combinations(range(BITS), r)]
-    return [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
+def _anchors(print_: Column, radius: int) -> Column:
+    """All anchors within ``radius`` (2 or 3) bits of a fingerprint.
+
+    The code's words are those whose set bit positions, numbered 0 to 63, give
+    0 when combined by XOR. Where they give s, flipping bit s leads to a word
+    of the code, and so does flipping any bits that combine to s.
+    """
+    odd = lambda k: F.bit_count(print_.bitwiseAND(F.lit(_signed(sum(1 << i for i in range(BITS) if i >> k & 1))))) % 2
+    rest = reduce(Column.bitwiseXOR, [F.shiftleft(odd(k).cast("int"), k) for k in range(6)])
+    bit = lambda i: F.call_function("shiftleft", F.lit(1).cast("long"), i)
+    flipped = lambda *bits: reduce(Column.bitwiseXOR, map(bit, bits), print_)
+    every = F.sequence(F.lit(0), F.lit(BITS - 1))
+    if radius == 2:
+        near = F.transform(every, lambda i: flipped(i, i.bitwiseXOR(rest)))
+    else:
+        near = F.flatten(F.transform(every, lambda i: F.transform(every, lambda j: flipped(i, j, i.bitwiseXOR(j).bitwiseXOR(rest)))))
+        near = F.concat(near, F.transform(every, lambda i: flipped(i, i.bitwiseXOR(rest))))
+    return F.array_distinct(F.array_append(near, flipped(rest)))
+
+
+def _signed(word: int) -> int:
+    return word - (1 << BITS) if word >> (BITS - 1) else word
 
 
 def fingerprint_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     """Links ``a``, ``b`` that join all fingerprints at most ``max_distance`` bits apart.
 
-    Anchor points are the words of a covering code, here the code of all
-    64-bit words, whose covering radius is 0. Two fingerprints at most d bits
-    apart have a word between them that is within d/2 bits of both (rounded
-    down for one, up for the other). So each fingerprint is copied to every
-    anchor within these distances, and every pair that has to be found meets
-    at an anchor.
-
-    At an anchor each visitor is linked to the smallest fingerprint of the
-    nearer ring. Both are within d bits of each other by the triangle
-    inequality, so no false link arises, and the number of links grows with
-    the number of fingerprints and not with its square. Pairs in a group are
-    linked through that smallest fingerprint.
-
-    ``prints`` needs distinct values in ``fingerprint``. Copies per fingerprint:
-    65 up to 2 bits, 2,081 for 3 and 4 bits; larger distances are refused.
+    Anchor points are the words of a covering code: every 64-bit word is within
+    1 bit of one (:func:`_anchors`). Two fingerprints up to 2 bits apart have an
+    anchor within 2 bits of both, and up to 4 bits apart one within 3 bits of
+    both. So each fingerprint is copied to the anchors within that radius, at
+    most 33 or about 700, and those that meet at an anchor are compared there.
+
+    ``prints`` needs distinct values in ``fingerprint``. Then at most 2,081 can
+    meet at an anchor up to 2 bits, and 43,745 up to 4, however many documents
+    there are; larger distances are refused.
     """
     if not 0 <= max_distance <= 4:
         raise ValueError("max_distance must be between 0 and 4 bits")
-    near, far = _ball(max_distance // 2), _ball(-(-max_distance // 2))
-    masks = F.array(*[F.struct(F.lit(m).cast("long").alias("m"), F.lit(i < len(near)).alias("near")) for i, m in enumerate(far)])
-    if len(far) > BITS + 1:  # thousands of literals are slow to plan: build the ball from two single-bit flips
-        one = F.array(*[F.lit(m).cast("long") for m in _ball(1)])
-        flips = prints.select("fingerprint", F.explode(one).alias("x")).select("fingerprint", "x", F.explode(one).alias("y"))
-        copies = flips.where("(x = 0 AND y = 0) OR (x < y)").select(
-            "fingerprint",
-            F.expr("fingerprint ^ x ^ y").alias("anchor"),
-            (F.lit(max_distance == 4) | F.expr("bit_count(x ^ y) <= 1")).alias("near"),
-        )
-    else:
-        copies = prints.select("fingerprint", F.explode(masks).alias("mask")).select(
-            "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask.m")).alias("anchor"), F.col("mask.near").alias("near")
-        )
-    low = F.expr("min(CASE WHEN near THEN fingerprint END) OVER (PARTITION BY anchor)")
-    return copies.select(F.col("fingerprint").alias("a"), low.alias("b")).where("a != b")
+    here = F.col("fingerprint")
+    visits = prints.select(here.alias("a"), F.explode(_anchors(here, 2 if max_distance <= 2 else 3)).alias("anchor"))
+    close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
+    return visits.join(visits.withColumnRenamed("a", "b"), "anchor").where((F.col("a") < F.col("b")) & close).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
