@@ -156,6 +156,48 @@ def test_neighbouring_lines_from_different_documents_are_no_passage(spark):
     assert [rows[i] for i in range(4)] == texts
 
 
+def repeated_lines(texts, min_words):
+    """Lines in any run of ``min_words`` words that an earlier text has too, by comparing all shortest runs."""
+    first, runs = {}, []
+    for i, text in enumerate(texts):
+        lines = text.split("\n")
+        for a in range(len(lines)):
+            b, n = a, 0
+            while b < len(lines) and n < min_words:
+                n, b = n + len(lines[b].split()), b + 1
+            if n >= min_words:
+                runs.append((i, a, b))
+                first.setdefault(tuple(lines[a:b]), i)
+    return {(i, n) for i, a, b in runs if first[tuple(texts[i].split("\n")[a:b])] < i for n in range(a, b)}
+
+
+@pytest.mark.parametrize("longest", [3, 12, 40])
+def test_repeated_passages_against_all_runs_of_lines(spark, longest):
+    draw = random.Random(longest)
+    line = lambda: prose(draw.random(), draw.randint(1, longest), 50_000)
+    shared = []
+    for _ in range(15):
+        shared.append([])
+        while sum(len(x.split()) for x in shared[-1]) < draw.choice([50, 60, 90]):
+            shared[-1].append(line())
+    texts = []
+    for _ in range(80):
+        parts = [[line() for _ in range(draw.randint(1, 8))], draw.choice(shared), [line() for _ in range(draw.randint(1, 8))]]
+        texts.append("\n".join(x for part in parts for x in part))
+    rows = {r.doc_id: r.text.split("\n") for r in line_dedup.dedup_lines(documents(spark, texts)).collect()}
+    gone = {(i, n) for i, t in enumerate(texts) for n, x in enumerate(t.split("\n")) if len(x.split()) > 1 and x not in rows[i]}
+    expected = {(i, n) for i, n in repeated_lines(texts, 50) if len(texts[i].split("\n")[n].split()) > 1}
+    assert len(gone & expected) >= 0.95 * len(expected) > 0
+    assert all(sum(len(texts[i].split("\n")[n].split()) for j, n in gone - expected if j == i) <= 2 * longest for i in range(80))
+
+
+def test_one_copy_of_a_passage_within_a_text_stays_whole(spark):
+    line, passage = prose(1, 20), "\n".join(prose(i, 18) for i in range(2, 6))
+    texts = ["\n".join([line] * 9), f"{passage}\nbetween\n{passage}\n{passage}", "\n".join(["two words"] * 10_000)]
+    rows = {r.doc_id: r.text for r in line_dedup.dedup_lines(documents(spark, texts)).collect()}
+    assert rows == {0: "\n".join([line] * 3), 1: f"{passage}\nbetween", 2: "\n".join(["two words"] * 25)}
+
+
 def test_a_mix_of_too_many_blocks_takes_larger_ones(spark, monkeypatch):
     docs = spark.createDataFrame([(i, f"s{i % 3}", 100) for i in range(600)], "doc_id bigint, source string, words int")
     monkeypatch.setattr(mixing, "_MOST_BLOCKS", 7)
