@@ -211,9 +211,10 @@ def dedup_lines(docs: DataFrame, *, min_words: int = MIN_WORDS) -> DataFrame:
                         column.append(value)
         yield out
 
+    # The documents that keep a passage grow with the input, so they are never broadcast.
     asked = wanted.groupBy(F.col("kept_id").alias("doc_id"), F.col("kept_version").alias("version")).agg(F.collect_set("chunk").alias("chunks"))
     pieces = map_rows(
-        texts.join(asked, ["doc_id", "version"]), kept_pieces, "kept_id bigint, kept_version bigint, chunk int, long_line boolean, lines binary"
+        texts.join(asked.hint("merge"), ["doc_id", "version"]), kept_pieces, "kept_id bigint, kept_version bigint, chunk int, long_line boolean, lines binary"
     ).dropDuplicates([*source, "chunk"])
     sent = (
         wanted.join(pieces, [*source, "chunk"])
