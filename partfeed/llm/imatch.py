@@ -11,14 +11,15 @@ from partfeed.llm.documents import staged
 
 #: Below ln 3, so that texts copied until they are a third of all documents keep their terms.
 MIN_IDF, MAX_IDF = 1.0, 9.0
-_BROADCAST_TERMS = 4_000_000
-_MARKS = ".,;:!?\"()|"
+_TERM_BITS = 24
+_PART_BITS = _TERM_BITS - 6  # the upper six bits of a term name one of 64 parts of the lexicon
+_MARKS = ".,;:!?\"()|\t\n\x0b\f\r"
 
 
 def _terms(text: Column) -> Column:
-    """Hashes of the distinct words of a text, A-Z lower-cased, without the marks around them."""
+    """The distinct words of a text as 24-bit hashes, A-Z lower-cased, without the marks around them."""
     plain = F.translate(text, ascii_uppercase + _MARKS, ascii_lowercase + " " * len(_MARKS))
-    return F.array_distinct(F.transform(F.split(plain, r"\s+"), lambda w: F.xxhash64(w)))
+    return F.array_distinct(F.transform(F.split(plain, " "), lambda w: F.xxhash64(w).bitwiseAND((1 << _TERM_BITS) - 1)))
 
 
 def lexicon(docs: DataFrame, *, min_idf: float = MIN_IDF, max_idf: float = MAX_IDF) -> DataFrame:
@@ -26,73 +27,74 @@ def lexicon(docs: DataFrame, *, min_idf: float = MIN_IDF, max_idf: float = MAX_I
 
     The idf is the natural logarithm of all documents over those with the
     term. Common words say little about a text and the rarest are often
-    misspelt; both are left out. Returns the hashes in column ``term``. There
-    are at most e^``max_idf`` times as many as a document has distinct terms
-    on average, however many documents there are.
+    misspelt; both are left out. Terms are 24-bit hashes of words, and words
+    with the same hash count as one term.
+
+    Returns one row whose column ``bits`` has a bit for each possible term, in
+    numbers of 64 bits: 2 MB, however many documents there are. Null texts have
+    no terms. Without documents no bit is set.
     """
     texts = docs.where("text IS NOT NULL").select("text")
     counts = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
     idf = F.log(docs.select(F.count("*")).scalar() / F.col("n"))
-    return staged(counts.where(idf.between(min_idf, max_idf)).select("term"), "lexicon")
+    known = counts.where(idf.between(min_idf, max_idf)).selectExpr("term >> 6 AS at", "1L << int(term & 63) AS bit")
+    blank = docs.sparkSession.range(1 << (_TERM_BITS - 6)).selectExpr("id AS at", "0L AS bit")
+    numbers = known.union(blank).groupBy("at").agg(F.bit_or("bit").alias("bits"))
+    return staged(numbers.agg(F.sort_array(F.collect_list(F.struct("at", "bits")))["bits"].alias("bits")), "lexicon")
 
 
-def _subset_hashes(ranked: Column) -> Column:
-    """One number for each part of the lexicon that a text has terms of, from its sorted distinct ranks.
+def _subset_hashes(terms: Column, otherwise: Column) -> Column:
+    """One number for each part of the lexicon that a text has terms of, from its sorted distinct terms.
 
-    The upper six bits of a rank are the part. The smallest of the part's
-    nested halves that holds a term is the one that ends at the next power of
-    two above the part's lowest rank; the ranks in it are hashed in order.
+    The smallest of the part's nested halves that holds a term is the one that
+    ends at the next power of two above the part's lowest term; the terms in it
+    are hashed in order. Without terms the result is ``otherwise``.
     """
-    size = 1 << 25
+    size = 1 << _PART_BITS
     start = F.struct(*[F.lit(-1).cast("long").alias(n) for n in ("stop", "end")], F.array().cast("array<bigint>").alias("hashes"))
 
-    def add(found: Column, rank: Column) -> Column:
-        part, hashes = F.shiftright(rank, 25), found["hashes"]
-        half = F.pow(F.lit(2), F.length(F.bin(rank.bitwiseAND(F.lit(size - 1))))).cast("long")
+    def add(found: Column, term: Column) -> Column:
+        part, hashes = F.shiftright(term, _PART_BITS), found["hashes"]
+        half = F.pow(F.lit(2), F.length(F.bin(term.bitwiseAND(F.lit(size - 1))))).cast("long")
         entry = lambda value: part * 65536 + value.bitwiseAND(F.lit(65535))
         first = F.struct(
             (part * size + half).alias("stop"),
             ((part + 1) * size).alias("end"),
-            F.array_append(hashes, entry(F.xxhash64(rank))).alias("hashes"),
+            F.array_append(hashes, entry(F.xxhash64(term))).alias("hashes"),
         )
         more = F.struct(
             found["stop"].alias("stop"),
             found["end"].alias("end"),
-            F.array_append(F.slice(hashes, 1, F.size(hashes) - 1), entry(F.xxhash64(F.element_at(hashes, -1), rank))).alias("hashes"),
+            F.array_append(F.slice(hashes, 1, F.size(hashes) - 1), entry(F.xxhash64(F.element_at(hashes, -1), term))).alias("hashes"),
         )
-        return F.when(rank >= found["end"], first).when(rank < found["stop"], more).otherwise(found)
+        return F.when(term >= found["end"], first).when(term < found["stop"], more).otherwise(found)
 
-    return F.aggregate(ranked, start, add, lambda found: found["hashes"])
+    return F.aggregate(terms, start, add, lambda found: F.when(F.size(found["hashes"]) > 0, found["hashes"]).otherwise(otherwise))
 
 
-def fingerprints(texts: DataFrame, terms: DataFrame, keys: list[str], facts: Column | None = None) -> DataFrame:
-    """A fingerprint of each text: one number for each lexicon subset that it has terms of.
+def with_fingerprint(texts: DataFrame, terms: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
+    """Add a fingerprint of the column ``text``: one number for each lexicon subset that it has terms of.
 
-    ``texts`` has ``text`` and the columns ``keys``, ``terms`` comes from
-    :func:`lexicon`. The lexicon is dealt at random into 64 parts, and each
-    part has nested random halves. Of each part the smallest half that still
-    holds a term of the text is used: the text's distinct terms in it are
-    sorted and hashed together. So long texts are told by few terms as well,
-    and an edit changes only the subsets whose terms it touches.
+    ``terms`` comes from :func:`lexicon`. The lexicon is dealt at random into
+    64 parts, and each part has nested random halves. Of each part the smallest
+    half that still holds a term of the text is used: the text's distinct terms
+    in it are sorted and hashed together. So long texts are told by few terms
+    as well, and an edit changes only the subsets whose terms it touches.
 
-    Returns ``keys``, ``fingerprint`` and ``facts``, a column that is carried along. Equal texts have equal fingerprints.
-    A text without any term of the lexicon has one number, the hash of the
-    whole text; a null text counts as empty. Rows with equal keys and texts
-    give one row.
+    Every row gets its fingerprint where it is; no row moves, and equal texts
+    have equal fingerprints. A text without any term of the lexicon has one
+    number, the hash of the whole text; a null text counts as empty. A column
+    called ``name`` is replaced.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    everywhere = F.lit(0).cast("long")  # every text has this term, so none is lost in the join
-    facts = F.lit(None).cast("string") if facts is None else facts
-    used = texts.select(*keys, F.xxhash64(text).alias("_whole"), facts.alias("facts"), F.explode(F.array_append(_terms(text), everywhere)).alias("term"))
-    used = used.withColumn("facts", F.when(F.col("term") == 0, F.col("facts")))  # one copy per text, not one per term
-    known = terms.select("term").union(terms.sparkSession.range(1).select(everywhere)).distinct()
-    if terms.count() <= _BROADCAST_TERMS:
-        known = F.broadcast(known)
-    rank = F.when(F.col("term") != 0, F.shiftrightunsigned("term", 33).cast("int"))
-    ranks = used.join(known, "term").groupBy(*keys, "_whole").agg(F.collect_set(rank).alias("ranks"), F.first("facts", True).alias("facts"))
-    hashes = _subset_hashes(F.transform(F.sort_array("ranks"), lambda r: r.cast("long")))
-    whole = F.array(F.col("_whole").bitwiseAND(F.lit(65535)) + (64 << 16))
-    return ranks.select(*keys, F.when(F.size("ranks") > 0, hashes).otherwise(whole).alias("fingerprint"), "facts")
+    bits = "bits"
+    while bits in texts.columns or bits == name:
+        bits += "_"
+    whole = F.coalesce(F.col(text), F.lit(""))
+    known = lambda term: F.getbit(F.get(bits, F.shiftright(term, 6).cast("int")), term.bitwiseAND(63).cast("int")) == 1
+    unknown = F.array(F.xxhash64(whole).bitwiseAND(65535) + (64 << 16))
+    prints = _subset_hashes(F.sort_array(F.filter(_terms(whole), known)), unknown)
+    # Higher-order functions take no subquery directly, so the lexicon passes through a column.
+    return texts.withColumn(bits, terms.select("bits").scalar()).withColumn(name, prints).drop(bits)
 
 
 def likeness(a: Column, b: Column) -> Column:

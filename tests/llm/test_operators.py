@@ -1,5 +1,6 @@
 """Document operators against brute force, on small rows made up for these tests."""
 
+import math
 import random
 from collections import Counter
 
@@ -306,7 +307,7 @@ def test_fingerprints_by_medium_terms(spark):
     docs = documents(spark, texts)
     edited = documents(spark, [" ".join((t or "").split()[:100] + prose(900 + i, 50, 3000).split()) for i, t in enumerate(texts)], 1000)
     terms = imatch.lexicon(docs, min_idf=1.0)
-    rows = imatch.fingerprints(docs.union(edited), terms, ["doc_id"]).select("doc_id", "fingerprint").collect()
+    rows = imatch.with_fingerprint(docs.union(edited), terms).select("doc_id", "fingerprint").collect()
     prints = {r.doc_id: set(r.fingerprint) for r in rows}
     assert len(prints) == 2 * len(texts) and prints[1] == prints[62] and prints[60] == prints[61]
     alike = lambda a, b: len(prints[a] & prints[b]) / max(len(prints[a]), len(prints[b]))
@@ -318,8 +319,39 @@ def test_fingerprints_of_a_group_with_a_third_of_all_documents(spark):
     group = [" ".join(copied[: 5 * i] + [f"own{i}"] + copied[5 * i + 1 :]) for i in range(30)]
     docs = documents(spark, group + [prose(i, 150, 20_000) for i in range(60)])
     edited = documents(spark, [" ".join(t.split()[:100] + prose(900 + i, 50, 20_000).split()) for i, t in enumerate(group)], 1000)
-    rows = imatch.fingerprints(docs.union(edited), imatch.lexicon(docs), ["doc_id"]).select("doc_id", "fingerprint").collect()
+    rows = imatch.with_fingerprint(docs.union(edited), imatch.lexicon(docs)).select("doc_id", "fingerprint").collect()
     prints = {r.doc_id: set(r.fingerprint) for r in rows}
     alike = lambda a, b: len(prints[a] & prints[b]) / max(len(prints[a]), len(prints[b]))
     assert all(alike(i, 1000 + i) > 0.25 and alike(i, (i + 1) % 30) > 0.8 for i in range(30))
     assert all(alike(i, i + 30) < 0.25 for i in range(30))
+
+
+def imatch_by_hand(texts):
+    """Fingerprints worked out text by text: terms in the band, and per part those below the next power of two."""
+    signed = lambda h: h - (1 << 64) if h >> 63 else h
+    hashed = lambda value, seed=42: xxhash.xxh64_intdigest(value.to_bytes(8, "little", signed=True), seed)
+    marks = str.maketrans({c: " " for c in ".,;:!?\"()|\t\n\x0b\f\r"} | {chr(c): chr(c + 32) for c in range(65, 91)})
+    terms = [{xxhash.xxh64_intdigest(w, 42) & 0xFFFFFF for w in (t or "").translate(marks).split(" ")} for t in texts]
+    counts = Counter(x for t, own in zip(texts, terms) if t is not None for x in own)
+    known = {x for x, n in counts.items() if imatch.MIN_IDF <= math.log(len(texts) / n) <= imatch.MAX_IDF}
+    for t, own in zip(texts, terms):
+        found = []
+        for part in range(64):
+            inside = sorted(x for x in own & known if x >> 18 == part)
+            if inside:
+                end = 1 << max(1, (inside[0] & 0x3FFFF).bit_length())
+                h = hashed(inside[0])
+                for x in (x for x in inside[1:] if x & 0x3FFFF < end):
+                    h = hashed(x, hashed(part * 65536 + (h & 65535)))
+                found.append(part * 65536 + (h & 65535))
+        yield found or [(64 << 16) + (xxhash.xxh64_intdigest(t or "", 42) & 65535)]
+
+
+def test_fingerprints_equal_those_worked_out_by_hand(spark):
+    texts = [prose(i, 10 + 20 * i, 2000) for i in range(40)] + [None, "", "W1,w2\tw3 É\n(w1)", " ", prose(3, 20_000, 9000), prose(1, 30, 2000)]
+    docs = documents(spark, texts).withColumn("bits", F.lit("own"))
+    got = imatch.with_fingerprint(docs, imatch.lexicon(docs))
+    assert got.columns == docs.columns
+    prints = {r.doc_id: r.fingerprint for r in got.collect()}
+    assert [prints[i] for i in range(len(texts))] == list(imatch_by_hand(texts))
+    assert imatch.with_fingerprint(docs.limit(0), imatch.lexicon(docs.limit(0))).count() == 0
