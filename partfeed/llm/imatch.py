@@ -86,15 +86,17 @@ def with_fingerprint(texts: DataFrame, terms: DataFrame, text: str = "text", nam
     number, the hash of the whole text; a null text counts as empty. A column
     called ``name`` is replaced.
     """
-    bits = "bits"
-    while bits in texts.columns or bits == name:
-        bits += "_"
-    whole = F.coalesce(F.col(text), F.lit(""))
+    bits, whole = "bits", "whole"
+    while {bits, whole} & {*texts.columns, name}:
+        bits, whole = f"{bits}_", f"{whole}_"
     known = lambda term: F.getbit(F.get(bits, F.shiftright(term, 6).cast("int")), term.bitwiseAND(63).cast("int")) == 1
     unknown = F.array(F.xxhash64(whole).bitwiseAND(65535) + (64 << 16))
-    prints = _subset_hashes(F.sort_array(F.filter(_terms(whole), known)), unknown)
-    # Higher-order functions take no subquery directly, so the lexicon passes through a column.
-    return texts.withColumn(bits, terms.select("bits").scalar()).withColumn(name, prints).drop(bits)
+    prints = _subset_hashes(F.sort_array(F.filter(_terms(F.col(whole)), known)), unknown).alias(name)
+    # Higher-order functions take no subquery directly, so the lexicon passes through a column. Spark merges that
+    # column into the expression, and never copies it into rows, if all else is plain columns: explode sees to that.
+    plain = texts.select("*", F.explode(F.array(F.coalesce(F.col(text), F.lit("")))).alias(whole))
+    columns = [prints if c == name else c for c in texts.columns]
+    return plain.withColumn(bits, terms.select("bits").scalar()).select(*columns, *([] if name in texts.columns else [prints]))
 
 
 def likeness(a: Column, b: Column) -> Column:
