@@ -21,6 +21,8 @@ ROWS_PER_TASK = 1_000_000
 _PART_DIGITS = 3
 _YEAR_DIGITS = 37
 _NUMBERS_PER_ROW = 10_000
+# Short columns, most of which differ between the vehicles and prices of a part.
+_PER_VEHICLE = ("Year", "Make", "Model", "brand", "availability", "price", "item_group_id")
 
 
 def _listing_years(staged: DataFrame, keys: Sequence[str], year: Column) -> DataFrame:
@@ -77,12 +79,17 @@ def year_ranges(staged: DataFrame, keys: Sequence[str] = YEAR_GROUP_COLUMNS) ->
     return runs.select("_listing.*", F.when(first == last, first).otherwise(F.concat_ws("-", first, last)).alias("year_range"))
 
 
+def _part(rows: DataFrame, key: str) -> Column:
+    """The leading hex digits of a fingerprint, which is hex text or binary."""
+    return F.left(F.hex(rows[key]) if dict(rows.dtypes)[key] == "binary" else rows[key], F.lit(_PART_DIGITS))
+
+
 def number_within_groups(
     rows: DataFrame, keys: DataFrame, group: str, key: str, out: str = "_k", rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """Number each group's rows 1..n without gaps, in the order of their fingerprints.
 
-    ``rows`` has a different hex fingerprint in ``key`` for each row; ``keys``
+    ``rows`` has a different fingerprint in ``key`` for each row; ``keys``
     holds the same (group, fingerprint) pairs as narrow rows, repeats allowed.
     Sorting a whole group in one task would let one hot group stall the job.
     So groups of more than ``rows_per_task`` rows are split by the first
@@ -93,14 +100,14 @@ def number_within_groups(
     a size check. Rows with a NULL group are numbered like those of a group.
     """
     whole = Window.partitionBy("_g")
-    parts = keys.groupBy(F.col(group).alias("_g"), F.left(key, F.lit(_PART_DIGITS)).alias("_part")).agg(
+    parts = keys.groupBy(F.col(group).alias("_g"), _part(keys, key).alias("_part")).agg(
         F.count_distinct(key).alias("_n")
     )
     hot = parts.select(
         "_g", "_part", F.sum("_n").over(whole).alias("_all"), (F.sum("_n").over(whole.orderBy("_part")) - F.col("_n")).alias("_before")
     )
     hot, _ = checked_broadcast(hot.where(F.col("_all") > rows_per_task).drop("_all"))
-    same_part = F.left(rows[key], F.lit(_PART_DIGITS)) == hot["_part"]
+    same_part = _part(rows, key) == hot["_part"]
     split = rows.join(hot, rows[group].eqNullSafe(hot["_g"]) & same_part, "left")
     place = F.row_number().over(Window.partitionBy(group, "_part").orderBy(key))
     return split.withColumn(out, place + F.coalesce("_before", F.lit(0))).drop("_g", "_part", "_before")
@@ -146,7 +153,7 @@ def carry_numbers(
     first = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size"), F.lit(_NUMBERS_PER_ROW))).alias("_first")
     last = F.least(F.col("_first") + _NUMBERS_PER_ROW - 1, "_size")
     numbers = sizes.select("_group", "_size", first).select("_group", F.explode(F.sequence("_first", last)).alias("_number"))
-    free = numbers.join(kept, ["_group", "_number"], "left_anti").withColumn("_key", F.sha2(F.col("_number").cast("string"), 256))
+    free = numbers.join(kept, ["_group", "_number"], "left_anti").withColumn("_key", F.unhex(F.sha2(F.col("_number").cast("string"), 256)))
     wanting = held.where(~keeps | F.col("_number").isNull()).select("_group", "_key")
 
     def counted(narrow: DataFrame) -> DataFrame:
@@ -157,26 +164,28 @@ def carry_numbers(
     return rows.join(given, key)
 
 
-def _listings_with_key(staged: DataFrame) -> DataFrame:
-    """The distinct listings that have an item group, with their fingerprint in ``_row``."""
-    rows = staged.select(*STAGED_COLUMNS).where(F.col("item_group_id").isNotNull())
-    return rows.distinct().select("*", row_fingerprint(*STAGED_COLUMNS).alias("_row"))
-
-
 def carry_serials(earlier: DataFrame, later: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """The serials of two feeds that follow each other: listings in both keep theirs.
 
     Returns one row per listing of either feed: ``old_serial`` and
     ``new_serial``, NULL where it isn't in the earlier or later feed, and the
     staged columns. See :func:`carry_numbers` for when a serial changes.
+
+    A part's texts are the same for each vehicle that it fits. So they are kept
+    apart, once each, and listings are narrow rows until the last join.
     """
-    old, new = (_listings_with_key(feed) for feed in (earlier, later))
-    previous = number_within_groups(old, old.select("item_group_id", "_row"), "item_group_id", "_row", rows_per_task=rows_per_task)
-    previous = materialize_frame(previous.select("item_group_id", "_row", "_k"))
-    now = carry_numbers(new.select("item_group_id", "_row"), previous, "item_group_id", "_row", rows_per_task=rows_per_task)
+    texts = [c for c in STAGED_COLUMNS if c not in _PER_VEHICLE]
+    sides = [feed.select(*STAGED_COLUMNS, F.lit(is_later).alias("_later")) for is_later, feed in ((False, earlier), (True, later))]
+    both = sides[0].unionByName(sides[1]).where(F.col("item_group_id").isNotNull())
+    both = both.withColumns({"_row": F.unhex(row_fingerprint(*STAGED_COLUMNS)), "_text": F.unhex(row_fingerprint(*texts))})
+    in_feeds = (F.bool_or(~F.col("_later")).alias("_old"), F.bool_or("_later").alias("_new"))
+    listings = materialize_frame(both.groupBy("_row", "_text", *_PER_VEHICLE).agg(*in_feeds))
+    old, new = (listings.where(feed).select("item_group_id", "_row") for feed in ("_old", "_new"))
+    previous = materialize_frame(number_within_groups(old, old, "item_group_id", "_row", rows_per_task=rows_per_task))
+    now = carry_numbers(new, previous, "item_group_id", "_row", rows_per_task=rows_per_task)
     serials = previous.select("_row", serial_id().alias("old_serial")).join(now.select("_row", serial_id().alias("new_serial")), "_row", "full")
-    listings = old.unionByName(new).dropDuplicates(["_row"])
-    return listings.join(serials, "_row").select("old_serial", "new_serial", *STAGED_COLUMNS)
+    rows = listings.join(serials, "_row").join(both.select("_text", *texts).distinct(), "_text")
+    return rows.select("old_serial", "new_serial", *STAGED_COLUMNS)
 
 
 def vehicle_title_listings(staged: DataFrame) -> DataFrame:

@@ -178,3 +178,11 @@ def test_serials_only_change_where_a_gap_must_be_closed(spark, rows_per_task):
         before, after = numbers.get(("old", group), {}), numbers.get(("new", group), {})
         assert (len(before), len(after)) == (len(old), len(new))
         assert all(after[i] == k for i, k in before.items() if i in after and k <= len(new))
+
+
+def test_texts_are_shuffled_once_to_carry_serials(spark):
+    feeds = [staged(spark, [{"mpn": "a", "item_group_id": "a", "Year": str(y), "description": "d"} for y in years]) for years in (range(5), range(3, 9))]
+    got = variants.carry_serials(*feeds)
+    by_text = re.findall(r"Exchange hashpartitioning\([^)]*description#", got._jdf.queryExecution().executedPlan().toString())
+    assert len(by_text) == 1
+    assert sorted(r.Year for r in got.collect()) == [str(y) for y in range(9)]
