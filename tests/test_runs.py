@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from partfeed import jobs
 from partfeed.operators.sizing import materialize_frame
@@ -76,3 +77,12 @@ def test_changes_equal_the_difference_of_both_whole_feeds(spark):
     assert Counter((r.change, r.mpn) for r in changes.collect()) == {("removed", "dearer"): 2, ("removed", "gone"): 2, ("added", "dearer"): 2, ("added", "new"): 2}
     assert rows_of(feeds.apply_changes(old, changes)) == rows_of(new)
     assert feeds.price_changes(parts, c, earlier, earlier).count() == 0
+
+
+def test_feed_files_are_compressed(spark, scratch):
+    """``scratch`` stands for a data folder; the output lies below the checkpoint folder."""
+    rows = staged(spark, [{"mpn": "P1", "Year": str(y), "description": "line\none^ " * 50} for y in range(1950, 2020)])
+    for output in ("staged", "published"):
+        back = jobs._publish(spark, rows, "compressed", scratch, output)
+        assert all(name.endswith(".gz") for name in back.inputFiles())
+        assert rows_of(back) == rows_of(rows)
