@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from partfeed.functions.text import trim_space
@@ -70,6 +70,13 @@ def price_changes(catalogue: DataFrame, categories: DataFrame, earlier_prices: D
 
 
 def apply_changes(feed: DataFrame, changes: DataFrame) -> DataFrame:
-    """``feed`` without the listings that ``changes`` withdraws and with those that it adds."""
-    withdrawn = changes.where("change = 'removed'").select("id")
-    return feed.join(withdrawn, "id", "left_anti").unionByName(changes.where("change = 'added'").select(*feed.columns))
+    """``feed`` without the listings that ``changes`` withdraws and with those that it adds.
+
+    Withdrawn listings are looked for among those of the same part and vehicle.
+    These stay together, so that the shuffle compresses the text that they share.
+    """
+    vehicle = ("mpn", "Make", "Model")
+    withdrawn = changes.where("change = 'removed'").select("id", *vehicle, F.lit(True).alias("_withdrawn"))
+    both = feed.withColumn("_withdrawn", F.lit(False)).unionByName(withdrawn, allowMissingColumns=True).repartition(*vehicle)
+    marked = both.withColumn("_withdrawn", F.bool_or("_withdrawn").over(Window.partitionBy(*vehicle, "id")))
+    return marked.where(~F.col("_withdrawn")).select(*feed.columns).unionByName(changes.where("change = 'added'").select(*feed.columns))

@@ -86,3 +86,12 @@ def test_feed_files_are_compressed(spark, scratch):
         back = jobs._publish(spark, rows, "compressed", scratch, output)
         assert all(name.endswith(".gz") for name in back.inputFiles())
         assert rows_of(back) == rows_of(rows)
+
+
+def test_changes_are_applied_part_by_part(spark):
+    feed = staged(spark, [{"mpn": n, "Make": m} for n in ("a", "b", None) for m in ("x", None)]).withColumn("id", F.concat_ws("-", "mpn", "Make"))
+    changes = feed.where("id IN ('a-x', 'b', '')").withColumn("change", F.lit("removed"))
+    changes = changes.union(feed.limit(1).withColumns({"id": F.lit("new"), "change": F.lit("added")}))
+    got = feeds.apply_changes(feed, changes)
+    assert sorted(r.id for r in got.collect()) == ["a", "b-x", "new", "x"]
+    assert "hashpartitioning(id" not in got._jdf.queryExecution().toString()
